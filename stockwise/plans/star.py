@@ -97,3 +97,49 @@ class StarSchema:
         if name in DIMENSIONS or name in FACTS or name == "fact_logistics_by_order_date":
             return self.keyed(name).df
         raise AttributeError(name)
+
+
+class AnalysisFrames:
+    """Feature frames derived from one star schema, each built once."""
+
+    def __init__(self, star: StarSchema):
+        self.star = star
+
+    @cached_property
+    def purchase_metrics(self) -> DataFrame:
+        from stockwise.operators.features import purchase_delivery_metrics
+        s = self.star
+        return purchase_delivery_metrics(s.fact_purchase, s.k_dim_date, s.k_dim_supplier)
+
+    @cached_property
+    def shipments(self) -> DataFrame:
+        from stockwise.operators.features import shipment_enriched
+        s = self.star
+        return shipment_enriched(s.fact_logistics, self.purchase_metrics, s.k_dim_transport_mode)
+
+    @cached_property
+    def demand_features(self) -> DataFrame:
+        from stockwise.operators.features import demand_features
+        return demand_features(self.star.fact_sales_forecast, self.star.k_dim_date)
+
+    @cached_property
+    def product_lead_time(self) -> DataFrame:
+        from stockwise.operators.features import product_lead_time
+        return product_lead_time(self.purchase_metrics)
+
+    @cached_property
+    def product_demand_stats(self) -> DataFrame:
+        from stockwise.operators.features import product_demand_stats
+        return product_demand_stats(self.demand_features)
+
+    @cached_property
+    def inventory_features(self) -> DataFrame:
+        from stockwise.operators.features import inventory_risk_features
+        s = self.star
+        return inventory_risk_features(s.fact_inventory, s.k_dim_supplier,
+                                       self.product_lead_time, self.product_demand_stats)
+
+    @cached_property
+    def latest_demand(self) -> DataFrame:
+        from stockwise.operators.features import latest_per_product
+        return latest_per_product(self.demand_features)

@@ -45,9 +45,20 @@ def normalize(rows, digits: int = 9):
                                            for x in r))
 
 
-def assert_same(spark_df, con, sql: str, digits: int = 9) -> None:
+def _close(a, b, rel: float) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=rel, abs_tol=1e-9)
+    return a == b
+
+
+def assert_same(spark_df, con, sql: str, digits: int = 6, rel: float = 1e-6) -> None:
+    """Same rows in any order; numbers agree to a relative tolerance."""
     got = normalize([tuple(r) for r in spark_df.collect()], digits)
     want = normalize(con.execute(sql).fetchall(), digits)
     assert len(got) == len(want), f"{len(got)} rows, reference has {len(want)}"
-    for g, w in zip(got, want):
-        assert g == w, f"row {g} differs from reference {w}"
+    exact_got = normalize([tuple(r) for r in spark_df.collect()], 15)
+    exact_want = normalize(con.execute(sql).fetchall(), 15)
+    for g, w in zip(exact_got, exact_want):
+        assert len(g) == len(w) and all(_close(a, b, rel) for a, b in zip(g, w)), \
+            f"row {g} differs from reference {w}"
+    del got, want

@@ -3,7 +3,8 @@
 
 import pytest
 
-from stockwise.plans import audits, audits_sql, features, features_sql, warehouse, warehouse_sql
+from stockwise.plans import (audits, audits_sql, features, features_sql, study, study_sql,
+                             warehouse, warehouse_sql)
 from stockwise.plans.star import StarSchema
 from tests.oracle import assert_same, duck
 
@@ -41,6 +42,20 @@ CASES = [
     (features.delivery_summary, features_sql.DELIVERY_SUMMARY_SQL),
     (features.stockout_rate, features_sql.STOCKOUT_RATE_SQL),
     (features.shipment_cost_by_mode, features_sql.SHIPMENT_COST_BY_MODE_SQL),
+    (study.product_delay_downtime, study_sql.PRODUCT_DELAY_DOWNTIME_SQL),
+    (study.delay_downtime_describe, study_sql.DELAY_DOWNTIME_DESCRIBE_SQL),
+    (study.delay_downtime_pearson, study_sql.DELAY_DOWNTIME_PEARSON_SQL),
+    (study.delay_median_split, study_sql.DELAY_MEDIAN_SPLIT_SQL),
+    (study.delay_downtime_mann_whitney, study_sql.DELAY_DOWNTIME_MANN_WHITNEY_SQL),
+    (study.delay_downtime_trend_line, study_sql.DELAY_DOWNTIME_TREND_LINE_SQL),
+    (study.product_stockout_risk, study_sql.PRODUCT_STOCKOUT_RISK_SQL),
+    (study.lead_time_by_risk_describe, study_sql.LEAD_TIME_BY_RISK_DESCRIBE_SQL),
+    (study.lead_time_stockout_point_biserial, study_sql.LEAD_TIME_STOCKOUT_POINT_BISERIAL_SQL),
+    (study.iqr_outlier_summary, study_sql.IQR_OUTLIER_SUMMARY_SQL),
+    (study.downtime_outliers, study_sql.DOWNTIME_OUTLIERS_SQL),
+    (study.shipment_cost_outliers, study_sql.SHIPMENT_COST_OUTLIERS_SQL),
+    (study.downtime_root_causes, study_sql.DOWNTIME_ROOT_CAUSES_SQL),
+    (study.box_plot_summaries, study_sql.BOX_PLOT_SUMMARIES_SQL),
 ]
 
 _stars: dict = {}

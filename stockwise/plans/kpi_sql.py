@@ -36,3 +36,8 @@ LEAD_TIME_VARIABILITY_SQL = f"""WITH {STAR_CTES}
 SELECT (SUM(actual_date - order_date)::BIGINT // NULLIF(COUNT(*), 0))::BIGINT AS avg_lead_time,
        STDDEV_SAMP(actual_date - order_date) AS lead_time_variability
 FROM purchase_dates"""
+
+KPI_SCORECARD_SQL = f"""SELECT * FROM ({INVENTORY_TURNOVER_SQL}) a
+CROSS JOIN ({ORDER_FILL_RATE_SQL}) b CROSS JOIN ({SUPPLIER_ON_TIME_PCT_SQL}) c
+CROSS JOIN ({LOGISTICS_COST_PCT_SQL}) d CROSS JOIN ({PRODUCTION_DOWNTIME_RATIO_SQL}) e
+CROSS JOIN ({LEAD_TIME_VARIABILITY_SQL}) f"""

@@ -3,8 +3,9 @@
 
 import pytest
 
-from stockwise.plans import (audits, audits_sql, features, features_sql, study, study_sql,
-                             warehouse, warehouse_sql)
+from stockwise.plans import (audits, audits_sql, dashboards, dashboards_sql, features,
+                             features_sql, orders, orders_sql, study, study_sql, warehouse,
+                             warehouse_sql)
 from stockwise.plans.star import StarSchema
 from tests.oracle import assert_same, duck
 
@@ -56,6 +57,12 @@ CASES = [
     (study.shipment_cost_outliers, study_sql.SHIPMENT_COST_OUTLIERS_SQL),
     (study.downtime_root_causes, study_sql.DOWNTIME_ROOT_CAUSES_SQL),
     (study.box_plot_summaries, study_sql.BOX_PLOT_SUMMARIES_SQL),
+    (dashboards.supplier_scorecard, dashboards_sql.SUPPLIER_SCORECARD_SQL),
+    (dashboards.logistics_trend, dashboards_sql.LOGISTICS_TREND_SQL),
+    (dashboards.inventory_imbalance, dashboards_sql.INVENTORY_IMBALANCE_SQL),
+    (dashboards.production_impact, dashboards_sql.PRODUCTION_IMPACT_SQL),
+    (orders.purchase_order_current, orders_sql.PURCHASE_ORDER_CURRENT_SQL),
+    (orders.purchase_order_quarantine, orders_sql.PURCHASE_ORDER_QUARANTINE_SQL),
 ]
 
 _stars: dict = {}

@@ -64,10 +64,22 @@ class CostModel:
                                   F.col("quantity").cast("double"), *indicators)
         return splits.random_split(framed, "logistics_fact_key", 0.2, self.seed).checkpoint()
 
+    @cached_property
+    def trained_modes(self) -> set[int]:
+        """Indicator columns with at least one training row. A mode seen only in
+        held-out rows has an all-zero training column; it is left out of the fit
+        and gets coefficient 0, the minimum-norm least-squares solution."""
+        train = self.design.filter(~F.col(splits.TEST_FLAG))
+        cols = [f"__mode{i}" for i in range(len(self.modes) - 1)]
+        if not cols:
+            return set()
+        row = train.agg(*[F.max(c).alias(c) for c in cols]).first()
+        return {i for i, c in enumerate(cols) if row[c] == 1.0}
+
     @property
     def feature_cols(self) -> list[str]:
         return ["transit_delay_days", "quantity"] + [
-            f"__mode{i}" for i in range(len(self.modes) - 1)]
+            f"__mode{i}" for i in range(len(self.modes) - 1) if i in self.trained_modes]
 
     @cached_property
     def model(self):
@@ -76,11 +88,13 @@ class CostModel:
 
     def coefficients(self) -> DataFrame:
         lr = self.model.stages[-1]
-        terms = ["intercept", "transit_delay_days", "quantity"] + [
-            f"mode_{m}" for m in self.modes[1:]]
-        values = [float(lr.intercept)] + [float(v) for v in lr.coefficients]
-        return self.star.spark.createDataFrame(list(zip(terms, values)),
-                                               "term string, coefficient double")
+        fitted = dict(zip(self.feature_cols, (float(v) for v in lr.coefficients)))
+        terms = [("intercept", float(lr.intercept)),
+                 ("transit_delay_days", fitted["transit_delay_days"]),
+                 ("quantity", fitted["quantity"])]
+        terms += [(f"mode_{m}", fitted.get(f"__mode{i}", 0.0))
+                  for i, m in enumerate(self.modes[1:])]
+        return self.star.spark.createDataFrame(terms, "term string, coefficient double")
 
     def metrics(self) -> DataFrame:
         scored = self.model.transform(self.design.filter(F.col(splits.TEST_FLAG)))

@@ -1,10 +1,11 @@
 """Dense surrogate keys for dimensions and facts.
 
 Keys run 1..n with no gaps. The rows are range-partitioned and sorted on a total
-order, each row is tagged with its partition and its position inside it, the
-tagged rows are checkpointed (so a lost executor cannot renumber them), and a
-row's key is its position plus the number of rows in earlier partitions. Only
-the per-partition row counts (one number per partition) reach the driver.
+order, each row is tagged with its partition and its position inside it, and the
+tagged rows are written as Parquet into the shared checkpoint folder (so a lost
+executor cannot renumber them, and later reads get column pruning and filter
+pushdown). A row's key is its position plus the number of rows in earlier
+partitions; only the per-partition row counts reach the driver.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockwise.session import checkpoint_dir
+from stockwise.session import checkpoint_dir, run_token
 
 _PID = "__sw_pid"
 _POS = "__sw_pos"
@@ -41,12 +42,13 @@ def assign_dense_keys(df: DataFrame, key: str, order_by: list[str | Column] | No
     in whatever order they arrive.
     """
     spark = df.sparkSession
-    checkpoint_dir(spark)
+    path = f"{checkpoint_dir(spark)}/stockwise-keyed/{key}-{run_token()}"
     ordered = df.orderBy(*_order_cols(order_by)) if order_by else df
-    tagged = (ordered
-              .withColumn(_PID, F.spark_partition_id())
-              .withColumn(_POS, F.monotonically_increasing_id())
-              .checkpoint(eager=True))
+    (ordered
+     .withColumn(_PID, F.spark_partition_id())
+     .withColumn(_POS, F.monotonically_increasing_id())
+     .write.parquet(path))
+    tagged = spark.read.parquet(path)
     counts = sorted((r[0], r[1]) for r in
                     tagged.groupBy(_PID).agg(F.count(F.lit(1))).collect())
     offsets, running = [], 0

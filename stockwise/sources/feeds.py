@@ -107,11 +107,11 @@ def read_feed_csv(spark: SparkSession, path: str, name: str, tolerant: bool = Fa
         flag = flag | b
     df = raw.select(*cols, flag.alias(REJECT_FLAG))
     if not tolerant:
-        df = df.withColumn(
-            REJECT_FLAG,
-            F.when(F.col(REJECT_FLAG),
-                   F.raise_error(F.lit(f"feed {name}: a value does not match the declared type")))
-            .otherwise(F.lit(False)))
+        # a filter, unlike a column, cannot be pruned away by a later projection
+        df = df.filter(F.when(
+            F.col(REJECT_FLAG),
+            F.raise_error(F.lit(f"feed {name}: a value does not match the declared type"))
+            .cast("boolean")).otherwise(F.lit(True)))
     return Feed(name, df)
 
 

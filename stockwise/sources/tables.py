@@ -9,6 +9,7 @@ before is deleted by the library.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stockwise.session import run_token
@@ -38,16 +39,25 @@ def export_csv(df: DataFrame, path: str) -> None:
      .csv(path))
 
 
+# Quoted empty fields are read as this marker and turned back into empty text, so
+# that they stay apart from NULL, which is written as an unquoted empty field.
+_EMPTY_MARK = "\u0001"
+
+
 def read_csv_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read back a folder written by :func:`export_csv` with the table's schema."""
-    return (spark.read
-            .option("header", True)
-            .option("escape", '"')
-            .option("multiLine", True)
-            .option("nullValue", "")
-            .option("emptyValue", "")
-            .option("dateFormat", "yyyy-MM-dd")
-            .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
-            .option("mode", "FAILFAST")
-            .schema(schema)
-            .csv(path))
+    df = (spark.read
+          .option("header", True)
+          .option("escape", '"')
+          .option("multiLine", True)
+          .option("nullValue", "")
+          .option("emptyValue", _EMPTY_MARK)
+          .option("dateFormat", "yyyy-MM-dd")
+          .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+          .option("mode", "FAILFAST")
+          .schema(schema)
+          .csv(path))
+    return df.select(*[
+        (F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name))
+         if isinstance(f.dataType, T.StringType) else F.col(f.name)).alias(f.name)
+        for f in schema.fields])

@@ -23,6 +23,15 @@ FEATURES = "features"
 WEIGHT = "class_weight"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a training frame at least one partition per core, so the passes of
+    an iterative fit run in parallel even when its source files are few."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def _assembler(cols: list[str]) -> VectorAssembler:
     return VectorAssembler(inputCols=cols, outputCol=FEATURES, handleInvalid="error")
 
@@ -32,7 +41,7 @@ def fit_linear(train: DataFrame, features: list[str], label: str) -> PipelineMod
     lr = LinearRegression(featuresCol=FEATURES, labelCol=label, predictionCol="prediction",
                           solver="normal", regParam=0.0, elasticNetParam=0.0,
                           standardization=False, fitIntercept=True)
-    return Pipeline(stages=[_assembler(features), lr]).fit(train)
+    return Pipeline(stages=[_assembler(features), lr]).fit(spread(train))
 
 
 def fit_forest_regressor(train: DataFrame, features: list[str], label: str, trees: int = 200,
@@ -41,7 +50,7 @@ def fit_forest_regressor(train: DataFrame, features: list[str], label: str, tree
     rf = RandomForestRegressor(featuresCol=FEATURES, labelCol=label, numTrees=trees,
                                maxDepth=depth, maxBins=max_bins, seed=seed,
                                featureSubsetStrategy="all")
-    return Pipeline(stages=[_assembler(features), rf]).fit(train)
+    return Pipeline(stages=[_assembler(features), rf]).fit(spread(train))
 
 
 def balanced_weights(train: DataFrame, label: str) -> DataFrame:
@@ -54,12 +63,12 @@ def balanced_weights(train: DataFrame, label: str) -> DataFrame:
 
 
 def fit_forest_classifier(train: DataFrame, features: list[str], label: str, trees: int = 200,
-                          depth: int = 12, seed: int = 42, max_bins: int = 32) -> PipelineModel:
+                          depth: int = 8, seed: int = 42, max_bins: int = 32) -> PipelineModel:
     """Random forest classifier with balanced class weights."""
     weighted = balanced_weights(train, label).withColumn(label, F.col(label).cast("double"))
     rf = RandomForestClassifier(featuresCol=FEATURES, labelCol=label, weightCol=WEIGHT,
                                 numTrees=trees, maxDepth=depth, maxBins=max_bins, seed=seed)
-    return Pipeline(stages=[_assembler(features), rf]).fit(weighted)
+    return Pipeline(stages=[_assembler(features), rf]).fit(spread(weighted))
 
 
 def fit_logistic(train: DataFrame, features: list[str], label: str, c: float = 1.0,
@@ -75,7 +84,7 @@ def fit_logistic(train: DataFrame, features: list[str], label: str, c: float = 1
     lr = LogisticRegression(featuresCol=FEATURES, labelCol=label, weightCol=WEIGHT,
                             regParam=1.0 / (c * total), elasticNetParam=0.0,
                             standardization=False, maxIter=max_iter, tol=1e-8)
-    return Pipeline(stages=[_assembler(features), lr]).fit(weighted)
+    return Pipeline(stages=[_assembler(features), lr]).fit(spread(weighted))
 
 
 def positive_probability(scored: DataFrame, out: str = "p1") -> DataFrame:

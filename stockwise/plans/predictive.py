@@ -25,11 +25,11 @@ from stockwise.sources.tables import export_csv
 DELAY_NAMES = {0: "On Time", 1: "Delayed"}
 STOCKOUT_NAMES = {0: "Safe", 1: "At Risk"}
 
-# Forest sizes: 200 trees everywhere; regressor depth 8 as specified, classifier
-# depth capped (Spark allows at most 30) to keep the fit time bounded.
+# Forest sizes: 200 trees everywhere, depth 8. Classifier depth is a parameter
+# (Spark allows at most 30); each extra level roughly doubles the fit time.
 FOREST_TREES = 200
 DEMAND_DEPTH = 8
-CLASSIFIER_DEPTH = 12
+CLASSIFIER_DEPTH = 8
 
 
 def publish_csv(df: DataFrame, name: str) -> DataFrame:

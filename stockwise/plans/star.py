@@ -1,7 +1,8 @@
 """The star schema built from the seven feeds, table by table on first use.
 
 Each table is built once per ``StarSchema`` and keeps its surrogate keys for the
-life of the object, because key numbering is checkpointed when it is assigned.
+life of the object, because each keyed table is written to the shared checkpoint
+folder when its keys are assigned.
 Dimensions come before the facts that reference them and ``fact_logistics``
 after ``fact_purchase``.
 """

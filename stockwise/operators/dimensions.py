@@ -58,3 +58,17 @@ def dim_transport_mode(logistics: DataFrame) -> Keyed:
     distinct = logistics.select("transport_mode").filter(
         F.col("transport_mode").isNotNull()).distinct()
     return assign_dense_keys(distinct, "transport_mode_key", ["transport_mode"])
+
+
+def lookup_dimensions(calendar: DataFrame, suppliers: DataFrame, calendar_order: list[str],
+                      supplier_order: list[str], strict: bool = False) -> tuple[Keyed, Keyed]:
+    """Date and supplier lookups rebuilt from the raw feeds, keyed by position in
+    the given orders. Unparseable dates become NULL, or fail the job when
+    ``strict``."""
+    from stockwise.functions.dates import parse_day_first
+
+    parse = (parse_day_first_strict("full_date", "calendar date") if strict
+             else parse_day_first("full_date"))
+    dates = calendar.withColumn("date", parse)
+    return (assign_dense_keys(dates, "date_key", calendar_order),
+            assign_dense_keys(suppliers, "supplier_key", supplier_order))

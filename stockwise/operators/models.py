@@ -174,3 +174,13 @@ def risk_tier(prob_col: str):
 
 def rounded_probability(col: str, places: int = 4):
     return round_half_even(F.col(col), places)
+
+
+def actual_vs_predicted(scored: DataFrame, label: str, pred: str = "prediction") -> DataFrame:
+    """Data behind a fit plot: actual and predicted values with the range of the
+    actuals (for the diagonal reference line)."""
+    rng = scored.agg(F.min(label).cast("double").alias("actual_min"),
+                     F.max(label).cast("double").alias("actual_max"))
+    return scored.select(F.col(label).cast("double").alias("actual"),
+                         F.col(pred).cast("double").alias("predicted")).crossJoin(
+        F.broadcast(rng))

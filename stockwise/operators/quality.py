@@ -99,3 +99,14 @@ def value_counts(df: DataFrame, col: str, count_col: str, pct_col: str = "pct")
 def fill_missing(df: DataFrame, col: str, value: str) -> DataFrame:
     """Replace NULL in ``col`` with ``value``."""
     return df.withColumn(col, F.coalesce(F.col(col), F.lit(value)))
+
+
+def preview(df: DataFrame, n: int, order_by: list[str] | None = None) -> DataFrame:
+    """The first ``n`` rows, in ``order_by`` order when given (a sample for reading
+    by eye; the limit is the feature)."""
+    return (df.orderBy(*order_by) if order_by else df).limit(n)
+
+
+def member_counts(dim: DataFrame, key: str) -> DataFrame:
+    """Rows per natural key of a dimension; a count above 1 means the key repeats."""
+    return dim.groupBy(key).agg(F.count(F.lit(1)).alias("members"))

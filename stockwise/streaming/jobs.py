@@ -18,7 +18,6 @@ replayed batch is skipped), so no batch takes effect twice.
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,7 +30,7 @@ from stockwise.operators.versions import latest_versions
 from stockwise.session import output_dir, run_token
 from stockwise.sources.feeds import feed_path
 from stockwise.sources.schemas import FEED_SCHEMAS
-from stockwise.streaming.ledger import committed, read_ledger, write_once
+from stockwise.streaming.ledger import committed, fs_is_file, read_ledger, write_once
 
 
 @dataclass(frozen=True)
@@ -51,7 +50,7 @@ def read_feed_stream(spark: SparkSession, source: str, feed: str,
                      max_files_per_trigger: int | None = None) -> DataFrame:
     """A feed as a stream: ``source`` is a folder of Parquet files or one file."""
     path = source
-    if not os.path.isdir(source) and source.endswith(".parquet"):
+    if fs_is_file(spark, source):
         # a file stream source lists a folder or a glob; a one-character class
         # turns the single file's path into a glob that matches only it
         path = source[:-1] + "[" + source[-1] + "]"

@@ -104,3 +104,19 @@ def test_refresh_reports_every_table(spark, tiny):
                             "dim_transport_mode", "fact_inventory", "fact_production",
                             "fact_purchase", "fact_sales_forecast", "fact_logistics"}
     assert written["fact_purchase"].count() == 5
+
+
+def test_member_counts_show_repeated_day(tiny):
+    from stockwise.operators.quality import member_counts, preview
+    counts = {r.full_date.isoformat(): r.members
+              for r in member_counts(tiny.dim_date, "full_date").collect()}
+    assert counts["2023-01-15"] == 2 and counts["2023-01-14"] == 1
+    assert [r.sku for r in preview(tiny.dim_product, 1, ["sku"]).collect()] == ["P1"]
+
+
+def test_position_keyed_lookups(tiny):
+    from stockwise.operators.dimensions import lookup_dimensions
+    dates, sups = lookup_dimensions(tiny.feed("calendar"), tiny.feed("suppliers"),
+                                    ["year", "month", "day", "full_date"], ["supplier_id"])
+    assert dates.rows == 33 and sups.rows == 2
+    assert dates.df.filter("date IS NULL").count() == 1

@@ -104,3 +104,9 @@ def test_stockout_scores_every_row_with_probabilities(star):
     scored = clf.score(clf.forest, clf.rows)
     assert scored.count() == clf.rows.count()
     assert scored.filter((F.col("p1") < 0) | (F.col("p1") > 1)).count() == 0
+
+
+def test_actual_vs_predicted_range(spark):
+    df = spark.createDataFrame([(1.0, 1.5), (4.0, 3.0)], "y double, prediction double")
+    rows = ml.actual_vs_predicted(df, "y").collect()
+    assert {(r.actual_min, r.actual_max) for r in rows} == {(1.0, 4.0)}

@@ -6,7 +6,10 @@ import pytest
 from stockwise.plans import (audits, audits_sql, dashboards, dashboards_sql, features,
                              features_sql, orders, orders_sql, study, study_sql, warehouse,
                              warehouse_sql)
+from stockwise.plans import kpi_sql
 from stockwise.plans.star import StarSchema
+from stockwise.streaming import jobs as streams
+from stockwise.streaming import jobs_sql as streams_sql
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -93,3 +96,12 @@ def test_warehouse_jobs_report_counts(spark, small_dir):
                 warehouse_sql.REFRESH_STAR_SCHEMA_SQL)
     assert_same(warehouse.export_clean_facts(spark, small_dir), con,
                 warehouse_sql.EXPORT_CLEAN_FACTS_SQL)
+    assert_same(warehouse.kpi_scorecard(spark, small_dir), con, kpi_sql.KPI_SCORECARD_SQL)
+
+
+def test_streams_match_reference(spark, small_dir):
+    con = duck(small_dir)
+    assert_same(streams.stream_purchase_upsert(spark, small_dir), con,
+                orders_sql.PURCHASE_ORDER_CURRENT_SQL)
+    assert_same(streams.stream_supplier_on_time(spark, small_dir), con,
+                streams_sql.STREAM_SUPPLIER_ON_TIME_SQL)

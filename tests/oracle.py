@@ -39,10 +39,17 @@ def _norm(v, digits: int):
     return v
 
 
-def normalize(rows, digits: int = 9):
-    out = [tuple(_norm(v, digits) for v in r) for r in rows]
-    return sorted(out, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0)
-                                           for x in r))
+def _sort_key(r):
+    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in r)
+
+
+def normalize(rows, digits: int = 9, sort_digits: int | None = None):
+    """Rows with plain Python values, sorted by values rounded to ``sort_digits``
+    significant digits (so float noise cannot reorder them)."""
+    sort_digits = sort_digits or digits
+    pairs = [(tuple(_norm(v, sort_digits) for v in r), tuple(_norm(v, digits) for v in r))
+             for r in rows]
+    return [p[1] for p in sorted(pairs, key=lambda p: _sort_key(p[0]))]
 
 
 def _close(a, b, rel: float) -> bool:
@@ -51,14 +58,11 @@ def _close(a, b, rel: float) -> bool:
     return a == b
 
 
-def assert_same(spark_df, con, sql: str, digits: int = 6, rel: float = 1e-6) -> None:
+def assert_same(spark_df, con, sql: str, digits: int = 15, rel: float = 1e-6) -> None:
     """Same rows in any order; numbers agree to a relative tolerance."""
-    got = normalize([tuple(r) for r in spark_df.collect()], digits)
-    want = normalize(con.execute(sql).fetchall(), digits)
+    got = normalize([tuple(r) for r in spark_df.collect()], digits, 6)
+    want = normalize(con.execute(sql).fetchall(), digits, 6)
     assert len(got) == len(want), f"{len(got)} rows, reference has {len(want)}"
-    exact_got = normalize([tuple(r) for r in spark_df.collect()], 15)
-    exact_want = normalize(con.execute(sql).fetchall(), 15)
-    for g, w in zip(exact_got, exact_want):
+    for g, w in zip(got, want):
         assert len(g) == len(w) and all(_close(a, b, rel) for a, b in zip(g, w)), \
             f"row {g} differs from reference {w}"
-    del got, want

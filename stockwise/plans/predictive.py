@@ -106,11 +106,20 @@ class CostModel:
 DEMAND_FEATURES = ["month", "quarter", "year", "product_key", "demand_lag1", "demand_roll3"]
 
 
+# The original split orders rows by product first, so it holds out the last
+# products; ordering by date first holds out the latest months instead.
+PRODUCT_FIRST_ORDER = ["product_key", "date", "historical_demand", "sales_forecast_key"]
+DATE_FIRST_ORDER = ["date", "product_key", "historical_demand", "sales_forecast_key"]
+
+
 class DemandModels:
-    """Monthly demand forecasters trained on the earlier 80% of feature rows."""
+    """Monthly demand forecasters trained on the first 80% of feature rows in
+    ``split_order``."""
 
-    def __init__(self, star: StarSchema, trees: int = FOREST_TREES, depth: int = DEMAND_DEPTH):
+    def __init__(self, star: StarSchema, trees: int = FOREST_TREES, depth: int = DEMAND_DEPTH,
+                 split_order: list[str] = PRODUCT_FIRST_ORDER):
         self.star, self.trees, self.depth = star, trees, depth
+        self.split_order = split_order
         self.frames = AnalysisFrames(star)
 
     @cached_property
@@ -119,9 +128,7 @@ class DemandModels:
 
     @cached_property
     def split(self) -> DataFrame:
-        return splits.ordered_split(
-            self.rows, ["product_key", "date", "historical_demand", "sales_forecast_key"],
-            0.8).checkpoint()
+        return splits.ordered_split(self.rows, self.split_order, 0.8).checkpoint()
 
     def _train(self) -> DataFrame:
         return self.split.filter(~F.col(splits.TEST_FLAG))
@@ -285,6 +292,13 @@ def demand_model_metrics(star: StarSchema) -> DataFrame:
     return DemandModels(star).metrics()
 
 
+@star_job
+def demand_model_metrics_by_date(star: StarSchema) -> DataFrame:
+    """The demand model comparison on a time-based split: train on the earliest
+    80% of rows by date, test on the latest months."""
+    return DemandModels(star, split_order=DATE_FIRST_ORDER).metrics()
+
+
 def _delay_scored(star: StarSchema) -> dict[str, DataFrame]:
     clf = delay_classifier(star)
     return {m: clf.scored_test(m) for m in ("logistic", "random_forest")}
@@ -347,6 +361,19 @@ def stockout_classification_report(star: StarSchema) -> DataFrame:
     return ml.classification_report(cm, STOCKOUT_NAMES)
 
 
+@star_job
+def stockout_confusion_without_ratio(star: StarSchema) -> DataFrame:
+    """Confusion matrix and accuracy of the stock-out classifier trained without
+    stock_ratio, which restates the label; it shows how much the other signals
+    carry on their own."""
+    features = [f for f in STOCKOUT_FEATURES if f != "stock_ratio"]
+    cm = ml.confusion_matrix(stockout_classifier(star, features).forest_test, "stockout_flag",
+                             "predicted", STOCKOUT_NAMES)
+    acc = cm.agg((F.sum(F.when(F.col("actual") == F.col("predicted"), F.col("rows")))
+                  / F.sum("rows")).alias("accuracy"))
+    return cm.crossJoin(acc)
+
+
 @star_job
 def risk_distribution(star: StarSchema) -> DataFrame:
     """Rows per risk tier of the published delay and stock-out risk tables."""

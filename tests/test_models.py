@@ -110,3 +110,16 @@ def test_actual_vs_predicted_range(spark):
     df = spark.createDataFrame([(1.0, 1.5), (4.0, 3.0)], "y double, prediction double")
     rows = ml.actual_vs_predicted(df, "y").collect()
     assert {(r.actual_min, r.actual_max) for r in rows} == {(1.0, 4.0)}
+
+
+def test_time_split_holds_out_latest_months(star):
+    models = predictive.DemandModels(star, trees=10, split_order=predictive.DATE_FIRST_ORDER)
+    split = models.split
+    last_train = split.filter(~F.col("is_test")).agg(F.max("date")).first()[0]
+    first_test = split.filter(F.col("is_test")).agg(F.min("date")).first()[0]
+    assert last_train <= first_test
+
+
+def test_stockout_without_ratio_lists_all_cells(spark, small_dir):
+    rows = predictive.stockout_confusion_without_ratio(spark, small_dir).collect()
+    assert len(rows) == 4 and len({r.accuracy for r in rows}) == 1

@@ -237,20 +237,18 @@ def _tiered(df: DataFrame, prob: str) -> DataFrame:
 
 
 def delay_risk_table(star: StarSchema) -> DataFrame:
+    """Held-out purchases scored by the delay forest; the rows already carry the
+    supplier's id, name and rating from the decoded purchases."""
     clf = delay_classifier(star)
     status = F.create_map(F.lit(0), F.lit("On Time"), F.lit(1), F.lit("Delayed"))
-    sup = lookup(star.k_dim_supplier).select("supplier_key", "supplier_id", "supplier_name",
-                                             "rating")
     scored = _tiered(clf.forest_test, "delay_probability")
-    return (scored.join(sup.withColumnsRenamed({"supplier_id": "sid", "supplier_name": "sname",
-                                                "rating": "srating"}), "supplier_key", "left")
-            .select("product_key", "supplier_key", "quantity",
-                    F.col("delay_flag").alias("actual_delay_flag"),
-                    F.col("predicted").alias("predicted_delay_flag"), "delay_probability",
-                    "risk_label", status[F.col("predicted")].alias("predicted_status"),
-                    status[F.col("delay_flag")].alias("actual_status"),
-                    F.col("sid").alias("supplier_id"), F.col("sname").alias("supplier_name"),
-                    F.col("srating").alias("rating")))
+    return scored.select(
+        "product_key", "supplier_key", "quantity",
+        F.col("delay_flag").alias("actual_delay_flag"),
+        F.col("predicted").alias("predicted_delay_flag"), "delay_probability", "risk_label",
+        status[F.col("predicted")].alias("predicted_status"),
+        status[F.col("delay_flag")].alias("actual_status"),
+        "supplier_id", "supplier_name", "rating")
 
 
 def stockout_risk_table(star: StarSchema) -> DataFrame:

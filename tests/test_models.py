@@ -123,3 +123,26 @@ def test_time_split_holds_out_latest_months(star):
 def test_stockout_without_ratio_lists_all_cells(spark, small_dir):
     rows = predictive.stockout_confusion_without_ratio(spark, small_dir).collect()
     assert len(rows) == 4 and len({r.accuracy for r in rows}) == 1
+
+
+def test_published_model_tables_have_their_columns_and_rows(spark, star):
+    delay = predictive.supplier_delay_risk.on_star(star)
+    assert delay.columns == [
+        "product_key", "supplier_key", "quantity", "actual_delay_flag", "predicted_delay_flag",
+        "delay_probability", "risk_label", "predicted_status", "actual_status", "supplier_id",
+        "supplier_name", "rating"]
+    assert delay.count() == predictive.delay_classifier(star).test().count()
+    stock = predictive.stockout_risk.on_star(star)
+    assert stock.count() == predictive.stockout_classifier(star).rows.count()
+    assert stock.filter("stockout_probability < 0 OR stockout_probability > 1").count() == 0
+
+
+def test_future_forecast_three_months_per_product(spark, star):
+    future = predictive.demand_forecast_future.on_star(star)
+    assert future.columns == ["product_key", "date", "year", "month", "forecast_demand"]
+    per = {r.product_key: r["count"] for r in future.groupBy("product_key").count().collect()}
+    assert per and set(per.values()) == {3}
+    assert future.filter(F.dayofmonth("date") != 1).count() == 0
+    evaluation = predictive.demand_forecast_eval.on_star(star)
+    assert evaluation.columns == ["product_key", "date", "year", "month", "quarter",
+                                  "historical_demand", "predicted_demand"]

@@ -146,3 +146,18 @@ def test_future_forecast_three_months_per_product(spark, star):
     evaluation = predictive.demand_forecast_eval.on_star(star)
     assert evaluation.columns == ["product_key", "date", "year", "month", "quarter",
                                   "historical_demand", "predicted_demand"]
+
+
+def test_logistic_solution_has_zero_gradient(star):
+    """Balanced, L2 (C = 1) logistic loss: the gradient vanishes at the fit."""
+    clf = predictive.delay_classifier(star)
+    lr = clf.logistic.stages[-1]
+    tr = ml.balanced_weights(clf.train(), "delay_flag").toPandas()
+    x = tr[clf.features].to_numpy(dtype=float)
+    y = tr["delay_flag"].to_numpy(dtype=float)
+    w = tr["class_weight"].to_numpy(dtype=float)
+    beta = np.array(lr.coefficients)
+    p = 1 / (1 + np.exp(-(x @ beta + lr.intercept)))
+    grad = (w * (p - y)) @ x / w.sum() + beta / w.sum()
+    assert np.all(np.abs(grad * x.std(axis=0)) < 1e-4)
+    assert abs((w * (p - y)).sum() / w.sum()) < 1e-4

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockwise.session import checkpoint_dir, run_token
@@ -65,3 +65,32 @@ def assign_dense_keys(df: DataFrame, key: str, order_by: list[str | Column] | No
            .drop(_PID, _POS, "__sw_offset"))
     cols = [key] + [c for c in df.columns if c != key]
     return Keyed(out.select(*cols), running)
+
+
+def running_total(df: DataFrame, weight: str, out: str, order_by: list[str | Column]) -> DataFrame:
+    """Add ``out``: the sum of ``weight`` over all rows before each row in the
+    order (0 for the first row).
+
+    Distributed like the dense keys: range-sort, write with partition and
+    position, then a running sum inside each partition (a window partitioned by
+    partition id) plus the totals of earlier partitions.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark)}/stockwise-keyed/{out}-{run_token()}"
+    (df.orderBy(*_order_cols(order_by))
+     .withColumn(_PID, F.spark_partition_id())
+     .withColumn(_POS, F.monotonically_increasing_id())
+     .write.parquet(path))
+    tagged = spark.read.parquet(path)
+    totals = sorted((r[0], r[1] or 0) for r in
+                    tagged.groupBy(_PID).agg(F.sum(weight)).collect())
+    offsets, running = [], 0
+    for pid, total in totals:
+        offsets.append((pid, running))
+        running += total
+    offset_df = spark.createDataFrame(offsets or [(0, 0)], f"{_PID} int, __sw_offset long")
+    w = (Window.partitionBy(_PID).orderBy(_POS)
+         .rowsBetween(Window.unboundedPreceding, -1))
+    return (tagged.join(F.broadcast(offset_df), _PID)
+            .withColumn(out, F.col("__sw_offset") + F.coalesce(F.sum(weight).over(w), F.lit(0)))
+            .drop(_PID, _POS, "__sw_offset"))

@@ -11,11 +11,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockwise.functions.distributions import correlation_two_sided_p, normal_upper_tail
 from stockwise.functions.numeric import round_half_even, safe_ratio
+from stockwise.operators.keys import running_total
 
 QUARTILES = [0.25, 0.5, 0.75]
 
@@ -74,15 +75,15 @@ def mann_whitney_test(df: DataFrame, value: str, group: str, first: str,
                       alpha: float = 0.05) -> DataFrame:
     """One-sided Mann-Whitney U test that group ``first`` tends to larger values.
 
-    Ties share mid-ranks. Values are counted per distinct value first, so the
-    ranking window runs over distinct values, not rows. Normal approximation
-    with tie and continuity correction; p = 1 - Phi(z).
+    Ties share mid-ranks. Values are counted per distinct value first, and the
+    count of smaller values comes from a distributed running total over the
+    distinct values. Normal approximation with tie and continuity correction;
+    p = 1 - Phi(z).
     """
     per_value = df.filter(F.col(value).isNotNull()).groupBy(value).agg(
         F.count(F.lit(1)).alias("t"),
         F.count_if(F.col(group) == first).alias("t1"))
-    w = Window.orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-    ranked = per_value.withColumn("before", F.coalesce(F.sum("t").over(w), F.lit(0)))
+    ranked = running_total(per_value, "t", "before", [value])
     mid = F.col("before") + (F.col("t") + F.lit(1)) / F.lit(2.0)
     sums = ranked.agg(
         F.sum("t1").cast("double").alias("n1"),

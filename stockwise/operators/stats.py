@@ -116,15 +116,45 @@ def trend_line(df: DataFrame, x: str, y: str) -> DataFrame:
                       (F.col("my") - F.col("slope") * F.col("mx")).alias("intercept"))
 
 
+def _holds_rank(rank: Column) -> Column:
+    """True on the distinct value whose block of sorted positions contains ``rank``."""
+    return (F.col("before") <= rank) & (rank < F.col("before") + F.col("c"))
+
+
+def exact_quantiles(df: DataFrame, col: str, probs: list[float], names: list[str]) -> DataFrame:
+    """One row of exact quantiles of the non-NULL values of ``col``, interpolated
+    linearly at position (n - 1) q of the sorted values.
+
+    Values are counted per distinct value (a map-side combined aggregation), and
+    a distributed running total gives each distinct value its range of ranks, so
+    no task ever holds all distinct values.
+    """
+    counts = (df.select(F.col(col).cast("double").alias("v")).filter(F.col("v").isNotNull())
+              .groupBy("v").agg(F.count(F.lit(1)).alias("c")))
+    ranked = running_total(counts, "c", "before", ["v"])
+    n = counts.agg(F.sum("c").alias("n"))
+    picks = []
+    for p, name in zip(probs, names):
+        pos = (F.col("n") - 1) * F.lit(p)
+        lo, hi = F.floor(pos), F.ceil(pos)
+        picks += [F.max(F.when(_holds_rank(lo), F.col("v"))).alias(f"{name}__lo"),
+                  F.max(F.when(_holds_rank(hi), F.col("v"))).alias(f"{name}__hi"),
+                  F.first(pos - lo).alias(f"{name}__frac")]
+    found = ranked.crossJoin(F.broadcast(n)).agg(*picks)
+    return found.select(*[
+        (F.col(f"{nm}__lo") + F.col(f"{nm}__frac") * (F.col(f"{nm}__hi") - F.col(f"{nm}__lo")))
+        .alias(nm) for nm in names])
+
+
 def iqr_bounds(df: DataFrame, col: str, k: float = 1.5, exact: bool = True,
                accuracy: int = 10000) -> DataFrame:
     """One row: q1, q3 and the fences q1 - k IQR and q3 + k IQR."""
-    v = F.col(col).cast("double")
     if exact:
-        q = F.percentile(v, F.array(F.lit(0.25), F.lit(0.75)))
+        b = exact_quantiles(df, col, [0.25, 0.75], ["q1", "q3"])
     else:
-        q = F.percentile_approx(v, F.array(F.lit(0.25), F.lit(0.75)), accuracy)
-    b = df.agg(q.alias("q")).select(F.col("q")[0].alias("q1"), F.col("q")[1].alias("q3"))
+        q = F.percentile_approx(F.col(col).cast("double"),
+                                F.array(F.lit(0.25), F.lit(0.75)), accuracy)
+        b = df.agg(q.alias("q")).select(F.col("q")[0].alias("q1"), F.col("q")[1].alias("q3"))
     iqr = F.col("q3") - F.col("q1")
     return b.select("q1", "q3", (F.col("q1") - k * iqr).alias("lower_fence"),
                     (F.col("q3") + k * iqr).alias("upper_fence"))
@@ -153,19 +183,32 @@ def outlier_summary(df: DataFrame, col: str, bounds: DataFrame | None = None) ->
         (F.lit(100.0) * safe_ratio(F.col("outliers"), F.col("rows"))).alias("outlier_pct"))
 
 
-def box_summary(df: DataFrame, col: str, by: str, k: float = 1.5) -> DataFrame:
-    """Per group: n, quartiles, whiskers (extreme values inside the fences) and
-    the count of values beyond them. Group statistics are joined back by group."""
+def box_summary(df: DataFrame, col: str, by: str | None, k: float = 1.5,
+                all_label: str = "all") -> DataFrame:
+    """Per group (or over all rows, labelled ``all_label``, when ``by`` is None):
+    n, quartiles, whiskers (extreme values inside the fences) and the count of
+    values beyond them. Group statistics are joined back by group; the whole-table
+    quartiles come from :func:`exact_quantiles`."""
     v = F.col(col).cast("double")
-    vals = df.select(F.col(by).alias("grp"), v.alias("v")).filter(F.col("v").isNotNull())
-    q = vals.groupBy("grp").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile("v", F.array(*[F.lit(p) for p in QUARTILES])).alias("q"))
-    q = q.select("grp", "n", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"),
-                 F.col("q")[2].alias("q3"))
+    if by is None:
+        vals = df.select(F.lit(all_label).alias("grp"), v.alias("v")).filter(
+            F.col("v").isNotNull())
+        q = (exact_quantiles(vals, "v", QUARTILES, ["q1", "median", "q3"])
+             .crossJoin(vals.agg(F.count(F.lit(1)).alias("n")))
+             .select(F.lit(all_label).alias("grp"), "n", "q1", "median", "q3"))
+    else:
+        vals = df.select(F.col(by).alias("grp"), v.alias("v")).filter(F.col("v").isNotNull())
+        q = vals.groupBy("grp").agg(
+            F.count(F.lit(1)).alias("n"),
+            F.percentile("v", F.array(*[F.lit(p) for p in QUARTILES])).alias("q"))
+        q = q.select("grp", "n", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"),
+                     F.col("q")[2].alias("q3"))
     iqr = F.col("q3") - F.col("q1")
     q = q.withColumn("lo", F.col("q1") - k * iqr).withColumn("hi", F.col("q3") + k * iqr)
-    ext = vals.join(q.select("grp", "lo", "hi"), "grp").groupBy("grp").agg(
+    fences = q.select("grp", "lo", "hi")
+    # one row over the whole table; per-group fences are left to the optimizer
+    fences = F.broadcast(fences) if by is None else fences
+    ext = vals.join(fences, "grp").groupBy("grp").agg(
         F.min(F.when(F.col("v") >= F.col("lo"), F.col("v"))).alias("lower_whisker"),
         F.max(F.when(F.col("v") <= F.col("hi"), F.col("v"))).alias("upper_whisker"),
         F.count_if((F.col("v") < F.col("lo")) | (F.col("v") > F.col("hi"))).alias("outliers"))

@@ -159,7 +159,7 @@ def box_plot_summaries(star: StarSchema) -> DataFrame:
         .select(F.lit("avg_lead_time").alias("measure"), "*"),
     ]
     for name, (df, col) in _measures(star).items():
-        parts.append(stats.box_summary(df.withColumn("__all", F.lit("all")), col, "__all")
+        parts.append(stats.box_summary(df, col, None)
                      .select(F.lit(name).alias("measure"), "*"))
     return reduce(DataFrame.unionByName, parts)
 

@@ -77,20 +77,23 @@ def read_feed(spark: SparkSession, root: str, name: str, tolerant: bool = False)
 
 
 def read_feed_csv(spark: SparkSession, path: str, name: str, tolerant: bool = False,
-                  null_tokens: tuple[str, ...] = ()) -> Feed:
+                  null_tokens: tuple[str, ...] = (), by_position: bool = False) -> Feed:
     """Read one feed delivered as comma-separated text with a header row.
 
-    Standard quoting. Strict reading fails on a malformed value; tolerant reading
-    keeps the row, sets unreadable values to NULL and flags the row as rejected.
-    ``null_tokens`` lists texts to read as NULL (for example ``NULL``, ``NA``).
+    Columns bind by header name, or by position when ``by_position`` (the header
+    row is then skipped whatever it says). Standard quoting. Strict reading fails
+    on a malformed value; tolerant reading keeps the row, sets unreadable values
+    to NULL and flags the row as rejected. ``null_tokens`` lists texts to read as
+    NULL (for example ``NULL``, ``NA``).
     """
     declared = FEED_SCHEMAS[name]
     as_text = T.StructType([T.StructField(f.name, T.StringType(), True) for f in declared])
-    reader = spark.read.option("header", True).option("enforceSchema", False).schema(as_text)
-    raw = reader.csv(path)
-    header = raw.columns
-    if [c for c in header] != [f.name for f in declared]:
-        raise FeedSchemaError(f"feed {name}: header {header} does not match the declaration")
+    reader = (spark.read.option("header", True).option("enforceSchema", by_position)
+              .option("mode", "PERMISSIVE" if tolerant else "FAILFAST").schema(as_text))
+    try:
+        raw = reader.csv(path)
+    except Exception as exc:
+        raise FeedSchemaError(f"feed {name}: header does not match the declaration") from exc
     cols, bad = [], []
     for field in declared.fields:
         src = F.col(field.name)

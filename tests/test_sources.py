@@ -71,3 +71,16 @@ def test_csv_export_round_trips(spark):
 
 def test_declared_schemas_cover_seven_feeds():
     assert len(FEED_SCHEMAS) == 7
+
+
+def test_csv_calendar_binds_by_position(spark):
+    root = tempfile.mkdtemp(prefix="stockwise-csv-")
+    path = f"{root}/calendar.csv"
+    with open(path, "w") as fh:
+        # made-up calendar rows whose first header differs from the declared name
+        fh.write("date,year,quarter,month,week,day,day_of_week\n"
+                 "01-01-2024,2024,1,1,1,1,Monday\n02-01-2024,2024,1,1,1,2,Tuesday\n")
+    rows = read_feed_csv(spark, path, "calendar", by_position=True).rows.collect()
+    assert [r.full_date for r in rows] == ["01-01-2024", "02-01-2024"]
+    with pytest.raises(Exception):
+        read_feed_csv(spark, path, "calendar").rows.collect()

@@ -19,7 +19,7 @@ def round_half_even(c: Column, places: int = 0) -> Column:
 
 
 def truncated_mean(total: Column, count: Column) -> Column:
-    """Integer mean truncated toward zero (SQL Server ``AVG`` of an integer column)."""
+    """Integer mean truncated toward zero, as integer ``AVG`` behaves in many SQL engines."""
     return F.when(count > 0, (total.cast("double") / count.cast("double")).cast("long"))
 
 

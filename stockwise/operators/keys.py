@@ -23,10 +23,12 @@ _POS = "__sw_pos"
 
 @dataclass(frozen=True)
 class Keyed:
-    """A keyed table and its row count (used to decide whether it may be broadcast)."""
+    """A keyed table, its row count (used to decide whether it may be broadcast)
+    and the folder its tagged rows were written to."""
 
     df: DataFrame
     rows: int
+    path: str | None = None
 
 
 def _order_cols(order_by: list[str | Column]) -> list[Column]:
@@ -64,7 +66,7 @@ def assign_dense_keys(df: DataFrame, key: str, order_by: list[str | Column] | No
            .withColumn(key, F.col("__sw_offset") + local + F.lit(1))
            .drop(_PID, _POS, "__sw_offset"))
     cols = [key] + [c for c in df.columns if c != key]
-    return Keyed(out.select(*cols), running)
+    return Keyed(out.select(*cols), running, path)
 
 
 def running_total(df: DataFrame, weight: str, out: str, order_by: list[str | Column]) -> DataFrame:

@@ -91,6 +91,23 @@ class StarSchema:
     def keyed(self, name: str) -> Keyed:
         return getattr(self, "k_" + name)
 
+    def release(self) -> None:
+        """Delete the keyed-table folders this object wrote. Call it only when no
+        DataFrame derived from this star schema will be read again."""
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        for attr, value in list(vars(self).items()):
+            if attr.startswith("k_") and isinstance(value, Keyed) and value.path:
+                p = jvm.org.apache.hadoop.fs.Path(value.path)
+                p.getFileSystem(conf).delete(p, True)
+                del self.__dict__[attr]
+
+    def __enter__(self) -> "StarSchema":
+        return self
+
+    def __exit__(self, *exc) -> None:
+        self.release()
+
     def table(self, name: str) -> DataFrame:
         return self.keyed(name).df
 

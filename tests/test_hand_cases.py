@@ -120,3 +120,16 @@ def test_position_keyed_lookups(tiny):
                                     ["year", "month", "day", "full_date"], ["supplier_id"])
     assert dates.rows == 33 and sups.rows == 2
     assert dates.df.filter("date IS NULL").count() == 1
+
+
+def test_release_deletes_only_own_folders(spark):
+    import os
+    root = tempfile.mkdtemp(prefix="stockwise-tiny-")
+    for name, rows in FEEDS.items():
+        spark.createDataFrame(rows, FEED_SCHEMAS[name]).coalesce(1).write.parquet(
+            f"{root}/{name}.parquet")
+    with StarSchema(spark, root) as star:
+        path = star.k_dim_product.path
+        assert os.path.exists(path.replace("file:", ""))
+    assert not os.path.exists(path.replace("file:", ""))
+    assert os.path.exists(f"{root}/inventory.parquet")

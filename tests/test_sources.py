@@ -84,3 +84,11 @@ def test_csv_calendar_binds_by_position(spark):
     assert [r.full_date for r in rows] == ["01-01-2024", "02-01-2024"]
     with pytest.raises(Exception):
         read_feed_csv(spark, path, "calendar").rows.collect()
+
+
+def test_command_line_resolves_jobs():
+    from stockwise.__main__ import resolve
+    from stockwise.plans import kpi
+    from stockwise.streaming import jobs
+    assert resolve("kpi.order_fill_rate") is kpi.order_fill_rate
+    assert resolve("streaming.jobs.stream_production_daily") is jobs.stream_production_daily

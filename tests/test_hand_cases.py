@@ -133,3 +133,15 @@ def test_release_deletes_only_own_folders(spark):
         assert os.path.exists(path.replace("file:", ""))
     assert not os.path.exists(path.replace("file:", ""))
     assert os.path.exists(f"{root}/inventory.parquet")
+
+
+def test_unparseable_calendar_date_fails_the_load(spark):
+    root = tempfile.mkdtemp(prefix="stockwise-tiny-")
+    bad = dict(FEEDS)
+    # a made-up malformed calendar row
+    bad["calendar"] = _calendar() + [("31-02-2023", 2023, 1, 2, 9, 31, "Friday")]
+    for name, rows in bad.items():
+        spark.createDataFrame(rows, FEED_SCHEMAS[name]).coalesce(1).write.parquet(
+            f"{root}/{name}.parquet")
+    with pytest.raises(Exception, match="unparseable calendar date"):
+        StarSchema(spark, root).dim_date.collect()

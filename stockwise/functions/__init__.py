@@ -1,0 +1 @@
+"""Column functions: day-first dates, rounding, ratios and tail probabilities."""

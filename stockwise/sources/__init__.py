@@ -1,0 +1 @@
+"""Feed and star schemas, feed reading, table publishing and CSV export."""

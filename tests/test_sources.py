@@ -92,3 +92,17 @@ def test_command_line_resolves_jobs():
     from stockwise.streaming import jobs
     assert resolve("kpi.order_fill_rate") is kpi.order_fill_rate
     assert resolve("streaming.jobs.stream_production_daily") is jobs.stream_production_daily
+
+
+def test_tolerant_staging_counts_rejections(spark, small_dir):
+    import os
+    root = _bad_inventory(spark)
+    for name in ("calendar", "suppliers", "production", "purchase_orders", "sales_forecast",
+                 "logistics"):
+        os.symlink(f"{small_dir}/{name}.parquet", f"{root}/{name}.parquet")
+    with pytest.raises(FeedSchemaError):
+        load_staging(spark, root, tempfile.mkdtemp(prefix="stockwise-stage-"))
+    out = load_staging(spark, root, tempfile.mkdtemp(prefix="stockwise-stage-"), tolerant=True)
+    rows = {r.feed: (r.rows_read, r.rows_rejected) for r in out.collect()}
+    assert rows["inventory"] == (3, 1)
+    assert rows["calendar"][1] == 0

@@ -145,3 +145,11 @@ def test_unparseable_calendar_date_fails_the_load(spark):
             f"{root}/{name}.parquet")
     with pytest.raises(Exception, match="unparseable calendar date"):
         StarSchema(spark, root).dim_date.collect()
+
+
+def test_keys_repeat_across_refreshes(spark, small_dir):
+    first, second = StarSchema(spark, small_dir), StarSchema(spark, small_dir)
+    for name in ("dim_product", "dim_supplier", "dim_date", "fact_purchase", "fact_logistics"):
+        a = first.table(name).exceptAll(second.table(name).repartition(3)).count()
+        b = second.table(name).exceptAll(first.table(name)).count()
+        assert (a, b) == (0, 0), name

@@ -55,3 +55,25 @@ def running_totals(lengths: Column) -> Column:
 
     return F.when(F.size(lengths) > 0, let(lengths, by_blocks)).otherwise(
         F.array().cast("array<bigint>"))
+
+
+def matches(text: Column, pattern: Column, group: int = 0) -> Column:
+    """Leftmost non-overlapping matches of a pattern: an array of structs with ``start``
+    and ``end`` (code points, end exclusive) and ``value``, the text of the group.
+
+    The text between matches comes from splitting at the same pattern, so positions need no
+    function outside SQL. The pattern must not match empty text.
+    """
+    parts = F.struct(
+        F.regexp_extract_all(text, pattern, F.lit(0)).alias("found"),
+        F.regexp_extract_all(text, pattern, F.lit(group)).alias("value"),
+        F.split(text, pattern, -1).alias("gaps"))
+
+    def placed(p: Column) -> Column:
+        steps = F.transform(p.found, lambda m, i: (F.length(m) + F.length(p.gaps[i])).cast("long"))
+        return let(running_totals(steps), lambda before: F.transform(p.found, lambda m, i: F.struct(
+            (before[i] + F.length(p.gaps[i])).alias("start"),
+            (before[i] + F.length(p.gaps[i]) + F.length(m)).alias("end"),
+            p.value[i].alias("value"))))
+
+    return let(parts, placed)

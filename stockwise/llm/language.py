@@ -113,6 +113,13 @@ def identify_languages(docs: DataFrame, dictionaries: dict[str, bytes], text: st
                         accepted=F.col("_found.accepted")).drop("_found")
 
 
+def in_known_languages(docs: DataFrame, text: str = "text", language: str = "lang") -> DataFrame:
+    """The documents whose language is told clearly, learned from all labelled ones. Texts
+    without letters go. Without any labelled text nothing can be told, and all stay."""
+    learned = language_dictionaries(docs, text, language)
+    return docs.where(language_of(F.col(text), learned)["accepted"]) if learned else docs
+
+
 def id_remainder(parts: int) -> Column:
     """Remainder of the checksum of a document's id, which fixes who is held out; a
     missing id counts as empty text."""

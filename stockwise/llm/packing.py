@@ -96,6 +96,15 @@ def pack(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
     return dealt.groupBy("_group").applyInPandas(together, schema)
 
 
+def pack_texts(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
+    """Training sequences: each document's pieces with their token ids, ``sequence_id`` and
+    ``offset``. Only lengths are packed; the ids join the result afterwards."""
+    pieces = stored(tokenized_pieces(docs, vocabulary or tokenizer_file("word_bpe_49k.json"))
+                    .withColumn("_place", F.monotonically_increasing_id()), "pieces")
+    places = pack(pieces.select("_place", "length")).drop("length")
+    return pieces.join(places, "_place").drop("_place")
+
+
 def packed_documents(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     """Every document's pieces with their sequence, place and checksum."""
     pieces = tokenized_pieces(docs.select("doc_id", "text"),

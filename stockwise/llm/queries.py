@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockwise.llm import copies, language, nearest, packing, sharding, tokens
+from stockwise.llm import (copies, language, license_scan, near_copies, nearest, packing,
+                           secret_scan, sharding, tokens)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -16,6 +17,21 @@ def mixture_shards(spark: SparkSession, folder: str) -> DataFrame:
     return sharding.mixture_shards(table(spark, folder, "documents"))
 
 
+def secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's secrets."""
+    return secret_scan.secret_digests(table(spark, folder, "documents"))
+
+
+def near_copy_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of near copies."""
+    return near_copies.near_copy_classes(table(spark, folder, "documents"))
+
+
+def licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences that every document mentions."""
+    return license_scan.license_digests(table(spark, folder, "documents"))
+
+
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five best partners by inner product of every fiftieth vector."""
     return nearest.nearest_vectors(table(spark, folder, "embeddings"))

@@ -143,6 +143,18 @@ def without_spans(text: Column, spans: Column, mark: str = "[secret]") -> Column
     return F.when(F.size(spans) > 0, rest).otherwise(text)
 
 
+def redact_secrets(docs: DataFrame, text: str = "text", size: str = "n_chars",
+                   rate: float = 0.05) -> DataFrame:
+    """``docs`` with secrets in their texts replaced by a mark, and the column ``size``, if
+    there is one, set to the new length. Texts without a secret stay as they are."""
+    level, body = discovery_level(docs, text, rate), F.col(text)
+    done = let(F.struct(body.alias("text"), secret_spans(body, level).alias("spans")),
+               lambda s: without_spans(s.text, s.spans))
+    done = docs.withColumn(text, F.when(body.rlike(WORTH_A_LOOK), done).otherwise(body))
+    return done.withColumn(size, F.length(text).cast(docs.schema[size].dataType)) if (
+        size in docs.columns) else done
+
+
 def joined(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(
         ":", s.kind, s.start.cast("string"), s.end.cast("string"))), ",")

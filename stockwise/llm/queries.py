@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockwise.llm import (copies, language, license_scan, near_copies, nearest, packing,
-                           secret_scan, sharding, tokens)
+from stockwise.llm import (backoff, copies, language, license_scan, near_copies,
+                           nearest, packing, secret_scan, sharding, tokens)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -17,6 +17,11 @@ def mixture_shards(spark: SparkSession, folder: str) -> DataFrame:
     return sharding.mixture_shards(table(spark, folder, "documents"))
 
 
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log probability under a backoff model of the corpus."""
+    return backoff.document_scores(table(spark, folder, "documents"))
+
+
 def secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's secrets."""
     return secret_scan.secret_digests(table(spark, folder, "documents"))

@@ -18,9 +18,14 @@ def round_half_even(c: Column, places: int = 0) -> Column:
     return F.rint(c.cast("double") * F.lit(scale)) / F.lit(scale)
 
 
+def round_decimal(c: Column, places: int) -> Column:
+    """Round half to even on the decimal digits a number is written with: 0.575 gives 0.58."""
+    return F.bround(c.cast("double").cast("decimal(38,12)"), places).cast("double")
+
+
 def truncated_mean(total: Column, count: Column) -> Column:
     """Integer mean truncated toward zero, as integer ``AVG`` behaves in many SQL engines."""
-    return F.when(count > 0, (total.cast("double") / count.cast("double")).cast("long"))
+    return F.when(count > 0, F.call_function("div", total.cast("long"), count.cast("long")))
 
 
 def safe_ratio(num: Column, den: Column) -> Column:

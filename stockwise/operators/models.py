@@ -7,6 +7,8 @@ checkpointed before fitting, so iterative solvers read a fixed input.
 
 from __future__ import annotations
 
+import math
+
 from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -23,13 +25,15 @@ FEATURES = "features"
 WEIGHT = "class_weight"
 
 
+PARTITION_ROWS = 10_000
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Give a training frame at least one partition per core, so the passes of
-    an iterative fit run in parallel even when its source files are few."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    """Deal a training frame into partitions that depend on its rows alone. Forests draw
+    their samples by partition, so a fit is the same on every cluster."""
+    row = F.xxhash64(*df.columns)
+    parts = max(1, math.ceil(df.count() / PARTITION_ROWS))
+    return df.repartition(parts, row).sortWithinPartitions(row)
 
 
 def _assembler(cols: list[str]) -> VectorAssembler:

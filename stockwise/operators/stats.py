@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockwise.functions.distributions import correlation_two_sided_p, normal_upper_tail
-from stockwise.functions.numeric import round_half_even, safe_ratio
+from stockwise.functions.numeric import round_decimal, safe_ratio
 from stockwise.operators.keys import running_total
 
 QUARTILES = [0.25, 0.5, 0.75]
@@ -39,7 +39,7 @@ def describe(df: DataFrame, cols: list[str], name_col: str = "variable",
                 F.max(c).cast("double").alias("max")]
 
     def r(c: Column) -> Column:
-        return round_half_even(c, places)
+        return round_decimal(c, places)
 
     def finish(d: DataFrame) -> DataFrame:
         return d.select(*d.columns[:1], "count", r(F.col("mean")).alias("mean"),
@@ -94,7 +94,7 @@ def mann_whitney_test(df: DataFrame, value: str, group: str, first: str,
     empty = (F.col("n1") == 0) | (F.col("n2") == 0) | F.col("n1").isNull()
     u = F.when(~empty, F.col("r1") - F.col("n1") * (F.col("n1") + 1) / 2)
     var = (F.col("n1") * F.col("n2") / 12.0) * (
-        (n + 1) - F.col("ties") / (n * (n - 1)))
+        (n + 1) - F.try_divide(F.col("ties"), n * (n - 1)))
     sigma = F.when(var > 0, F.sqrt(var))
     z = (F.col("u") - F.col("n1") * F.col("n2") / 2.0 - 0.5) / F.col("sigma")
     out = sums.select("*", u.alias("u"), sigma.alias("sigma")).select(

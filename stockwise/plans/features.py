@@ -91,5 +91,5 @@ def shipment_cost_by_mode(star: StarSchema) -> DataFrame:
     cents = F.col("shipment_cost").cast("decimal(12,2)")
     return (ships.groupBy("transport_mode")
             .agg(F.count(F.lit(1)).alias("shipments"),
-                 F.bround(F.avg(cents), 2).cast("double").alias("mean_cost"))
+                 F.bround(F.sum(cents) / F.count(cents).cast("decimal(12,0)"), 2).cast("double").alias("mean_cost"))
             .orderBy(F.col("mean_cost").desc(), F.col("transport_mode").asc()))

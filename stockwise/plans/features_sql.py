@@ -99,5 +99,10 @@ FROM fact_inventory"""
 
 SHIPMENT_COST_BY_MODE_SQL = f"""WITH {FEATURE_CTES}
 SELECT transport_mode, COUNT(*)::BIGINT AS shipments,
-       round_even(AVG(shipment_cost), 2) AS mean_cost
-FROM shipment_enriched GROUP BY transport_mode ORDER BY mean_cost DESC, transport_mode"""
+       -- whole cents divided in whole numbers, so that exact halves go to the even cent
+       (SUM(cents) // COUNT(cents) + CASE
+          WHEN 2 * (SUM(cents) % COUNT(cents)) > COUNT(cents) THEN 1
+          WHEN 2 * (SUM(cents) % COUNT(cents)) = COUNT(cents)
+            THEN (SUM(cents) // COUNT(cents)) % 2 ELSE 0 END) / 100.0 AS mean_cost
+FROM (SELECT *, CAST(round(shipment_cost * 100) AS HUGEINT) AS cents FROM shipment_enriched)
+GROUP BY transport_mode ORDER BY mean_cost DESC, transport_mode"""

@@ -55,6 +55,8 @@ def read_feed(spark: SparkSession, root: str, name: str, tolerant: bool = False)
         elif _type_str(stored[field.name]) != _type_str(field.dataType):
             problems.append(f"column {field.name} is {_type_str(stored[field.name])}, "
                             f"declared {_type_str(field.dataType)}")
+    declared_names = {field.name for field in declared.fields}
+    problems += [f"undeclared column {name}" for name in stored if name not in declared_names]
     if problems and not tolerant:
         raise FeedSchemaError(f"feed {name}: " + "; ".join(problems))
     cols: list[Column] = []

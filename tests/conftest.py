@@ -32,7 +32,7 @@ def spark():
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
+        session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
     session.conf.set("spark.stockwise.output.dir", os.path.join(scratch, "output"))
     yield session
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stockwise.plans import orders_sql
 from stockwise.sources.schemas import FEED_SCHEMAS
 from stockwise.streaming import jobs, jobs_sql
-from stockwise.streaming.ledger import write_once
+from stockwise.streaming.ledger import read_ledger, write_once
 from tests.oracle import assert_same, duck
 
 
@@ -81,3 +81,13 @@ def test_replayed_batch_is_skipped(spark):
     assert write_once(df, f"{root}/l", 0) is True
     assert write_once(df, f"{root}/l", 0) is False
     assert spark.read.parquet(f"{root}/l").count() == 3
+
+
+def test_batch_stopped_before_its_commit_counts_once(spark):
+    root = tempfile.mkdtemp(prefix="stockwise-ledger-")
+    df = spark.range(3)
+    df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
+        f"{root}/l/batch_id=0/attempt=stopped")
+    assert read_ledger(spark, f"{root}/l", df.schema).count() == 0
+    assert write_once(df, f"{root}/l", 0) is True
+    assert sorted(r.id for r in read_ledger(spark, f"{root}/l", df.schema).collect()) == [0, 1, 2]

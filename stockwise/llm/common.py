@@ -17,7 +17,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     back: the plan before it is not run again, and lost executors cost nothing."""
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark)}/corpus/{name}-{run_token()}"
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -33,16 +33,18 @@ def cut(ids: bytes, capacity: int) -> list[tuple[int, int, int, bytes]]:
 
 
 def tokenized_pieces(docs: DataFrame, vocabulary: str, capacity: int = 4096,
-                     text: str = "text") -> DataFrame:
+                     text: str = "text", id_type: str = "<u4") -> DataFrame:
     """The documents' other columns with ``piece``, ``start``, ``length`` and ``ids``, a row
-    per piece. Null counts as empty text, which is the end mark alone. Input columns with
+    per piece; ``id_type`` is NumPy's name for how ids are stored. Null counts as empty text, which is the end mark alone. Input columns with
     the new names are replaced."""
     @F.pandas_udf(f"array<struct<{PIECE.replace(' ', ': ').replace(',:', ',')}>>")
     def pieces(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder, end = word_encoder(vocabulary), np.uint32(END_ID).tobytes()
         for texts in parts:
-            yield pd.Series([cut(ids + end, capacity)
-                             for ids in encoder.encode(t or "" for t in texts)])
+            yield pd.Series([
+                [(n, start, length, np.frombuffer(part, "<u4").astype(id_type).tobytes())
+                 for n, start, length, part in cut(ids + end, capacity)]
+                for ids in encoder.encode(t or "" for t in texts)])
 
     new = {"piece", "start", "length", "ids", text.lower()}
     kept = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in new]
@@ -98,8 +100,10 @@ def pack(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
 
 def pack_texts(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     """Training sequences: each document's pieces with their token ids, ``sequence_id`` and
-    ``offset``. Only lengths are packed; the ids join the result afterwards."""
-    pieces = stored(tokenized_pieces(docs, vocabulary or tokenizer_file("word_bpe_49k.json"))
+    ``offset``. Only lengths are packed; the ids join the result afterwards. Ids are unsigned
+    16-bit integers, which hold vocabularies of up to 65,536 tokens."""
+    pieces = stored(tokenized_pieces(docs, vocabulary or tokenizer_file("word_bpe_49k.json"),
+                                     id_type="<u2")
                     .withColumn("_place", F.monotonically_increasing_id()), "pieces")
     places = pack(pieces.select("_place", "length")).drop("length")
     return pieces.join(places, "_place").drop("_place")

@@ -21,6 +21,18 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def stored_by(df: DataFrame, key: str, name: str) -> DataFrame:
+    """Like ``stored``, with rows of equal ``key`` in one bucket, so that grouping and
+    joining by it later moves none of them."""
+    spark, table = df.sparkSession, f"{name}_{run_token()}"
+    (df.write.option("path", f"{checkpoint_dir(spark)}/corpus/{table}")
+     .option("compression", "zstd")
+     .bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), key).saveAsTable(table))
+    back = spark.table(table)
+    spark.sql(f"DROP TABLE {table}")  # the catalog's entry; the files stay
+    return back
+
+
 def with_columns(docs: DataFrame, **added: Column) -> DataFrame:
     """``docs`` plus the given columns; an input column of the same name (in any case)
     gives way to the new one."""

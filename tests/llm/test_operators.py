@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 import tiktoken
 import tokenizers
@@ -167,12 +168,47 @@ def test_licences(docs):
     assert r.base_labels == "apache,gpl,mit" and rows[400].n_words == 0 and rows[10].labels == ""
 
 
-def test_backoff_counts_and_normalisation(docs):
+class PlainBackoff:
+    """The backoff model with dictionaries of all words and pairs."""
+
+    def __init__(self, texts):
+        texts = [backoff.words_of(t) for t in texts]
+        self.words = Counter(w for t in texts for w in t)
+        self.pairs = Counter(p for t in texts for p in zip([backoff.END, *t], t, strict=False))
+        self.tokens = sum(self.words.values())
+        self.factors = [backoff.discounts(Counter(c.values())) for c in (self.words, self.pairs)]
+
+    def kept(self, n, level):
+        return n * (self.factors[level][n] if n <= backoff.RARE else 1)
+
+    def single(self, word):
+        freed = self.tokens - sum(self.kept(n, 0) for n in self.words.values())
+        scale = 1 if freed else 1 - 0.5 / self.tokens  # no word is rare
+        return (scale * self.kept(self.words[word], 0) if word in self.words else
+                freed or 0.5) / self.tokens
+
+    def after(self, first):
+        """Probabilities of words seen after ``first``, and the backoff weight."""
+        seen = {b: self.kept(n, 1) / self.words[first]
+                for (a, b), n in self.pairs.items() if a == first and n > 1}
+        if seen and 1 - sum(seen.values()) < 1e-12:
+            seen = {b: p * (1 - 0.5 / self.words[first]) for b, p in seen.items()}
+        return seen, (1 - sum(seen.values())) / (1 - sum(map(self.single, seen)))
+
+    def score(self, text):
+        total, words = 0.0, backoff.words_of(text)
+        for first, word in zip([backoff.END, *words], words, strict=False):
+            seen, weight = self.after(first)
+            total += math.log10(seen[word] if word in seen else weight * self.single(word))
+        return total
+
+
+def test_backoff_scores_equal_a_plain_model(docs):
     rows = backoff.document_scores(docs).collect()
-    seen = Counter(w for i, t, *_ in made_texts()
-                   if zlib.crc32(str(i).encode() if i is not None else b"") % 10
-                   for w in backoff.words_of(t))
-    total = sum(seen.values())
+    plain = PlainBackoff([t for i, t, *_ in made_texts()
+                          if zlib.crc32(str(i).encode() if i is not None else b"") % 10])
+    seen, total = plain.words, plain.tokens
+    assert len(rows) == len(made_texts())
     by_id = {r.doc_id: r for r in rows}
     for i, text, *_ in made_texts():
         words = backoff.words_of(text)
@@ -180,20 +216,40 @@ def test_backoff_counts_and_normalisation(docs):
         r = by_id[i]
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(words), sum(w in seen for w in words), total)
         assert r.base_score == pytest.approx(base)
-
-
-def test_pair_probabilities_sum_to_one():
-    import pandas as pd
-
-    single = np.zeros(backoff.FREQUENT + 2)
-    single[1:4] = 0.5, 0.2, 0.1
-    pairs = pd.DataFrame({"first": [1, 1, 1, 2], "second": [1, 2, 0, 3], "n": [9, 1, 2, 7]})
-    seen, weight = backoff.pair_model(pairs, single)
-    for first in (1, 2, 3):
-        known = ~np.isnan(seen[first])
-        assert 10 ** seen[first][known].sum() > 0
-        total = (10 ** seen[first][known]).sum() + 10 ** weight[first] * (1 - single[known].sum())
-        assert total == pytest.approx(1)
+        if len(words) < 200:
+            assert r.score == pytest.approx(plain.score(text))
+    for first in ("the", "jardin", "x"):
+        after, weight = plain.after(first.encode())
+        unseen = [w for w in [*seen, b"no such word"] if w not in after]
+        assert sum(after.values()) + weight * sum(map(plain.single, unseen)) == pytest.approx(1)
+
+
+def test_pairs_of_common_words_spread_over_parts(monkeypatch):
+    monkeypatch.setattr(backoff, "PART_TOKENS", 50)  # many parts for few texts
+    texts = [t for _, t, lang, *_ in made_texts()[:60] if lang == "en"]
+    plain, parts = PlainBackoff(texts), 9
+    model = backoff.SingleWords.of(Counter(plain.words.values()))
+    number = {w: i + 1 for i, (w, _) in enumerate(plain.words.most_common())}
+    chunks = []
+    for some in (texts[:10], texts[10:]):
+        second = np.array([number[w] for t in some for w in backoff.words_of(t)])
+        chunks.append((second, backoff.ChunkPairs(second, np.ones(len(second), bool), model, parts)))
+    asked = pd.DataFrame([(i, *m) for i, (_, c) in enumerate(chunks) for m in c.messages()],
+                         columns=["chunk", "part", "first", "second", "counts"])
+    answers = pd.concat([backoff.add_up(x, model) for _, x in asked.groupby("part")])
+    rare = np.sum(answers["rare"].tolist(), axis=0)
+    rare[0] += sum(c.once for _, c in chunks)
+    times = Counter(plain.pairs.values())
+    assert rare.tolist() == [times[r] for r in range(1, backoff.RARE + 2)]
+    total = 0.0
+    for i, (second, pairs) in enumerate(chunks):
+        mine = answers[answers["chunk"] == i].sort_values("part")
+        n = np.concatenate([*map(backoff.unpacked, mine["counts"])])
+        about = np.concatenate([backoff.unpacked(c, np.float64).reshape(backoff.RARE + 1, -1).T
+                                for c in mine["contexts"]])
+        total += backoff.pair_scores(pairs, model.probability(second), n, about, model,
+                                     plain.factors[1]).sum()
+    assert total == pytest.approx(sum(map(plain.score, texts)))
 
 
 def test_pipeline_takes_odd_and_empty_tables(spark, docs):

@@ -12,7 +12,9 @@ from stockwise.operators.keys import Keyed
 from stockwise.operators.versions import latest_versions
 from stockwise.plans.common import star_job
 from stockwise.plans.star import StarSchema
+from stockwise.session import output_dir
 from stockwise.sources.feeds import read_feed
+from stockwise.sources.tables import publish_parquet
 
 
 def purchase_order_current(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -58,6 +60,8 @@ def quarantine_purchases(purchase_orders: DataFrame, dim_date: Keyed, dim_produc
 
 @star_job
 def purchase_order_quarantine(star: StarSchema) -> DataFrame:
-    """Purchase order rows rejected by the purchase fact's load rules, with reasons."""
-    return quarantine_purchases(star.feed("purchase_orders"), star.k_dim_date,
-                                star.k_dim_product, star.k_dim_supplier)
+    """Purchase order rows rejected by the purchase fact's load rules, with reasons,
+    written as a table that replaces its earlier version."""
+    rejected = quarantine_purchases(star.feed("purchase_orders"), star.k_dim_date,
+                                    star.k_dim_product, star.k_dim_supplier)
+    return publish_parquet(rejected, output_dir(star.spark), "purchase_order_quarantine")

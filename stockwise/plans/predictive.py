@@ -20,7 +20,7 @@ from stockwise.operators.joins import lookup
 from stockwise.plans.common import star_job
 from stockwise.plans.star import AnalysisFrames, StarSchema
 from stockwise.session import output_dir, run_token
-from stockwise.sources.tables import export_csv
+from stockwise.sources.tables import export_csv, make_current, version_path
 
 DELAY_NAMES = {0: "On Time", 1: "Delayed"}
 STOCKOUT_NAMES = {0: "Safe", 1: "At Risk"}
@@ -34,7 +34,9 @@ CLASSIFIER_DEPTH = 8
 
 def publish_csv(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as a header-row CSV folder under the output root and return it."""
-    export_csv(df, f"{output_dir(df.sparkSession)}/exports/{name}/export={run_token()}")
+    path = version_path(f"{output_dir(df.sparkSession)}/exports", name, run_token())
+    export_csv(df, path)
+    make_current(df.sparkSession, path)
     return df
 
 

@@ -14,7 +14,8 @@ from stockwise.plans.star import StarSchema
 from stockwise.session import output_dir, run_token
 from stockwise.sources.feeds import REJECT_FLAG, read_feed
 from stockwise.sources.schemas import DIMENSIONS, FACTS, FEEDS, STAR_SCHEMAS
-from stockwise.sources.tables import export_csv, publish_parquet, read_csv_export
+from stockwise.sources.tables import (export_csv, make_current, publish_parquet,
+                                      read_csv_export, version_path, write_version)
 
 # (fact, key column, dimension, dimension key) for every reference a fact holds
 FACT_REFERENCES = (
@@ -38,8 +39,7 @@ FACT_REFERENCES = (
 def load_staging(spark: SparkSession, feed_dir: str, target: str,
                  tolerant: bool = False) -> DataFrame:
     """Read the seven feeds with their declared schemas and write them as staging
-    tables under ``target`` (a new refresh folder each run; the session views
-    named after the feeds point at the newest one). Returns rows read and
+    tables under ``target``, each replacing its earlier version. Returns rows read and
     rejected per feed."""
     token = run_token()
     parts = []
@@ -75,20 +75,27 @@ def orphaned_fact_keys(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def refresh_warehouse(star: StarSchema, target: str) -> dict[str, DataFrame]:
-    """Write the ten star tables under ``target`` as a new refresh, dimensions
-    first and ``fact_logistics`` after ``fact_purchase``, then check that no
-    fact key is orphaned. Returns the written tables."""
-    token = run_token()
-    written: dict[str, DataFrame] = {}
-    for name in DIMENSIONS + FACTS:
-        written[name] = publish_parquet(star.table(name), f"{target}/star", name, token)
+    """Write the ten star tables under ``target``, dimensions first and
+    ``fact_logistics`` after ``fact_purchase``. They replace the earlier tables
+    once no fact key is orphaned. Returns the written tables."""
+    token, root = run_token(), f"{target}/star"
+    written = {name: write_version(star.table(name), root, name, token)
+               for name in DIMENSIONS + FACTS}
     bad = orphaned_fact_keys(written).filter(F.col("orphans") > 0).collect()
     if bad:
         raise RuntimeError("orphaned fact keys after refresh: "
                            + ", ".join(f"{r['reference']}={r['orphans']}" for r in bad))
+    for name, df in written.items():
+        make_current(star.spark, version_path(root, name, token))
+        df.createOrReplaceTempView(name)
     return written
 
 
+def publish_star_table(star: StarSchema, name: str) -> DataFrame:
+    """Write one star table, replacing its earlier version, and return what was written."""
+    return publish_parquet(star.table(name), f"{output_dir(star.spark)}/star", name)
+
+
 def refresh_star_schema(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Rebuild the ten star tables from the feeds and report their row counts."""
     written = refresh_warehouse(StarSchema(spark, feed_dir), output_dir(spark))
@@ -100,61 +107,61 @@ def refresh_star_schema(spark: SparkSession, feed_dir: str) -> DataFrame:
 @star_job
 def dim_product(star: StarSchema) -> DataFrame:
     """Every SKU named by a feed that carries SKUs, with a dense key."""
-    return star.dim_product
+    return publish_star_table(star, "dim_product")
 
 
 @star_job
 def dim_supplier(star: StarSchema) -> DataFrame:
     """One row per distinct supplier record."""
-    return star.dim_supplier
+    return publish_star_table(star, "dim_supplier")
 
 
 @star_job
 def dim_date(star: StarSchema) -> DataFrame:
     """Parsed calendar days with their calendar parts."""
-    return star.dim_date
+    return publish_star_table(star, "dim_date")
 
 
 @star_job
 def dim_warehouse(star: StarSchema) -> DataFrame:
     """Distinct warehouse ids of the inventory feed."""
-    return star.dim_warehouse
+    return publish_star_table(star, "dim_warehouse")
 
 
 @star_job
 def dim_transport_mode(star: StarSchema) -> DataFrame:
     """Distinct transport mode names of the logistics feed."""
-    return star.dim_transport_mode
+    return publish_star_table(star, "dim_transport_mode")
 
 
 @star_job
 def fact_inventory(star: StarSchema) -> DataFrame:
     """Stock rows resolved to product, warehouse and supplier keys."""
-    return star.fact_inventory
+    return publish_star_table(star, "fact_inventory")
 
 
 @star_job
 def fact_production(star: StarSchema) -> DataFrame:
     """Production runs resolved to product and date keys."""
-    return star.fact_production
+    return publish_star_table(star, "fact_production")
 
 
 @star_job
 def fact_purchase(star: StarSchema) -> DataFrame:
     """Delivered order rows resolved to product, supplier and date keys."""
-    return star.fact_purchase
+    return publish_star_table(star, "fact_purchase")
 
 
 @star_job
 def fact_sales_forecast(star: StarSchema) -> DataFrame:
     """Monthly demand rows resolved to product and date keys."""
-    return star.fact_sales_forecast
+    return publish_star_table(star, "fact_sales_forecast")
 
 
 @star_job
 def fact_logistics(star: StarSchema) -> DataFrame:
     """Costed shipments linked by order id to their purchase rows and mode."""
-    return star.fact_logistics
+    return publish_star_table(star, "fact_logistics")
 
 
 @star_job
@@ -182,12 +189,13 @@ EXPORTED_TABLES = ("fact_inventory", "fact_production", "fact_purchase",
 
 def export_facts(star: StarSchema, target: str) -> dict[str, str]:
     """Write the facts and the supplier and date lookups as header-row CSV
-    folders in a new export folder under ``target``; returns table -> folder."""
+    folders under ``target``, replacing earlier exports; returns table -> folder."""
     token = run_token()
     paths = {}
     for name in EXPORTED_TABLES:
-        path = f"{target}/exports/{name}/export={token}"
+        path = version_path(f"{target}/exports", name, token)
         export_csv(star.table(name), path)
+        make_current(star.spark, path)
         paths[name] = path
     return paths
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import SparkSession
@@ -32,5 +33,6 @@ def output_dir(spark: SparkSession) -> str:
 
 
 def run_token() -> str:
-    """A fresh name for one refresh, so every run writes to folders of its own."""
-    return uuid.uuid4().hex[:16]
+    """A fresh name for one run, so that it writes to folders of its own; later runs have
+    names that sort later."""
+    return f"{time.time_ns():016x}{uuid.uuid4().hex[:6]}"

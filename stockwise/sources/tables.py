@@ -1,9 +1,8 @@
 """Publishing tables and CSV exports.
 
-Each publication writes to a folder of its own, named by a fresh refresh token
-under the table's name, and then points a session view of the table's name at
-it. Readers of the view switch to the new data in one step; nothing written
-before is deleted by the library.
+Each run writes a new version folder below the table's folder. A marker file in it makes the
+version current; readers take the newest marked one, so they see exactly one whole copy, from
+any session, and a failed run changes nothing. The library deletes no earlier version.
 """
 
 from __future__ import annotations
@@ -14,13 +13,53 @@ from pyspark.sql import types as T
 
 from stockwise.session import run_token
 
+_MARKER = "_PUBLISHED"  # Spark's readers skip files whose name starts with an underscore
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    """The path and its file system, as Hadoop sees them."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found, found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def version_path(root: str, name: str, token: str) -> str:
+    return f"{root.rstrip('/')}/{name}/version={token}"
+
+
+def make_current(spark: SparkSession, path: str) -> None:
+    """Let readers of the table see the version at ``path``."""
+    marker, files = _hadoop_path(spark, f"{path}/{_MARKER}")
+    files.create(marker).close()
+
+
+def current_path(spark: SparkSession, root: str, name: str) -> str:
+    """Folder of the newest published version of a table or export."""
+    folder, files = _hadoop_path(spark, f"{root.rstrip('/')}/{name}")
+    found = [str(s.getPath().toString()) for s in files.listStatus(folder)]
+    marked = [p for p in found if files.exists(_hadoop_path(spark, f"{p}/{_MARKER}")[0])]
+    if not marked:
+        raise FileNotFoundError(f"{name} has no published version under {root}")
+    return max(marked)
+
+
+def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The current version of a published table, also one from another session."""
+    return spark.read.parquet(current_path(spark, root, name))
+
+
+def write_version(df: DataFrame, root: str, name: str, token: str) -> DataFrame:
+    """Write ``df`` as a version that readers don't see yet, and read it back."""
+    path = version_path(root, name, token)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
 
 def publish_parquet(df: DataFrame, root: str, name: str, token: str | None = None) -> DataFrame:
-    """Write ``df`` as the new version of table ``name`` and replace its view."""
+    """Write ``df`` as the current version of table ``name`` and point the session's view of
+    that name at it."""
     token = token or run_token()
-    path = f"{root.rstrip('/')}/{name}/refresh={token}"
-    df.write.parquet(path)
-    back = df.sparkSession.read.parquet(path)
+    back = write_version(df, root, name, token)
+    make_current(df.sparkSession, version_path(root, name, token))
     back.createOrReplaceTempView(name)
     return back
 

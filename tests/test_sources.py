@@ -7,8 +7,12 @@ from pyspark.sql import functions as F
 
 from stockwise.sources.feeds import FeedSchemaError, read_feed, read_feed_csv
 from stockwise.sources.schemas import FEED_SCHEMAS, STAR_SCHEMAS
-from stockwise.sources.tables import export_csv, read_csv_export
+from stockwise.sources.tables import (current_path, export_csv, publish_parquet,
+                                      read_csv_export, read_published, write_version)
+from stockwise.plans import warehouse
+from stockwise.plans.star import StarSchema
 from stockwise.plans.warehouse import load_staging
+from stockwise.session import run_token
 
 
 def _bad_inventory(spark):
@@ -44,6 +48,29 @@ def test_staging_reports_rows_read_and_rejected(spark, small_dir):
     assert {r.feed: (r.rows_read, r.rows_rejected) for r in again.collect()} == rows
 
 
+def test_a_rerun_replaces_tables_for_every_session(spark):
+    root = tempfile.mkdtemp(prefix="stockwise-tables-")
+    for n in (3, 5):
+        publish_parquet(spark.range(n), root, "some_table")
+        assert read_published(spark.newSession(), root, "some_table").count() == n
+    # A version that was written but never made current stays unseen.
+    write_version(spark.range(9), root, "some_table", run_token())
+    assert read_published(spark, root, "some_table").count() == 5
+    with pytest.raises(Exception):
+        read_published(spark, root, "no_table")
+
+
+def test_refresh_and_exports_leave_one_copy(spark, small_dir):
+    root, star = tempfile.mkdtemp(prefix="stockwise-star-"), StarSchema(spark, small_dir)
+    for _ in range(2):
+        warehouse.refresh_warehouse(star, root)
+        warehouse.export_facts(star, root)
+    days = star.dim_date.count()
+    assert read_published(spark.newSession(), f"{root}/star", "dim_date").count() == days
+    exported = current_path(spark, f"{root}/exports", "dim_date")
+    assert read_csv_export(spark, exported, STAR_SCHEMAS["dim_date"]).count() == days
+
+
 def test_csv_feed_strict_and_tolerant(spark):
     root = tempfile.mkdtemp(prefix="stockwise-csv-")
     path = f"{root}/suppliers.csv"

@@ -35,8 +35,8 @@ def cut(ids: bytes, capacity: int) -> list[tuple[int, int, int, bytes]]:
 def tokenized_pieces(docs: DataFrame, vocabulary: str, capacity: int = 4096,
                      text: str = "text", id_type: str = "<u4") -> DataFrame:
     """The documents' other columns with ``piece``, ``start``, ``length`` and ``ids``, a row
-    per piece; ``id_type`` is NumPy's name for how ids are stored. Null counts as empty text, which is the end mark alone. Input columns with
-    the new names are replaced."""
+    per piece; ``id_type`` is NumPy's name for how ids are stored. Null counts as empty text,
+    which is the end mark alone. Input columns with the new names are replaced."""
     @F.pandas_udf(f"array<struct<{PIECE.replace(' ', ': ').replace(',:', ',')}>>")
     def pieces(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder, end = word_encoder(vocabulary), np.uint32(END_ID).tobytes()

@@ -106,7 +106,8 @@ def pack_texts(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
                                      id_type="<u2")
                     .withColumn("_place", F.monotonically_increasing_id()), "pieces")
     places = pack(pieces.select("_place", "length")).drop("length")
-    return pieces.join(places, "_place").drop("_place")
+    # Hashing the small side spares a sort of all token ids.
+    return pieces.join(places.hint("shuffle_hash"), "_place").drop("_place")
 
 
 def packed_documents(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:

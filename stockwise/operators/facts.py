@@ -3,7 +3,7 @@
 Every dimension join is an inner equi-join on exact text or on a parsed
 day-first date, so rows with an unknown key, a NULL key or a date outside the
 calendar drop out, and a natural key listed twice in a dimension multiplies its
-fact rows. Keys are numbered in a total order of the fact's own columns.
+fact rows. The rows carry no surrogate key of their own yet.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from stockwise.functions.dates import parse_day_first
 from stockwise.operators.joins import lookup
-from stockwise.operators.keys import Keyed, assign_dense_keys
+from stockwise.operators.keys import Keyed
 
 
 def _date_lookup(dim_date: Keyed, role: str) -> DataFrame:
@@ -21,10 +21,10 @@ def _date_lookup(dim_date: Keyed, role: str) -> DataFrame:
         F.col("full_date").alias(f"{role}_date"), F.col("date_key").alias(f"{role}_date_key"))
 
 
-def fact_inventory(inventory: DataFrame, dim_product: Keyed, dim_warehouse: Keyed,
-                   dim_supplier: Keyed) -> Keyed:
+def inventory_rows(inventory: DataFrame, dim_product: Keyed, dim_warehouse: Keyed,
+                   dim_supplier: Keyed) -> DataFrame:
     """Stock rows with both measures, resolved to three keys, exact repeats removed."""
-    rows = (inventory
+    return (inventory
             .filter(F.col("current_stock").isNotNull() & F.col("reorder_level").isNotNull())
             .join(lookup(dim_product), "sku")
             .join(lookup(dim_warehouse), "warehouse_id")
@@ -32,19 +32,17 @@ def fact_inventory(inventory: DataFrame, dim_product: Keyed, dim_warehouse: Keye
             .select("product_key", "warehouse_key", "supplier_key",
                     "current_stock", "reorder_level")
             .distinct())
-    return assign_dense_keys(rows, "inventory_key", rows.columns)
 
 
-def fact_production(production: DataFrame, dim_product: Keyed, dim_date: Keyed) -> Keyed:
+def production_rows(production: DataFrame, dim_product: Keyed, dim_date: Keyed) -> DataFrame:
     """Production runs with an output, resolved to product and date keys."""
-    rows = (production
+    return (production
             .filter(F.col("output_quantity").isNotNull())
             .withColumn("run_date", parse_day_first("production_date"))
             .join(lookup(dim_product), "sku")
             .join(_date_lookup(dim_date, "run"), "run_date")
             .select("production_id", "product_key", F.col("run_date_key").alias("date_key"),
                     "output_quantity", "downtime_hours", "downtime_reason"))
-    return assign_dense_keys(rows, "production_key", rows.columns)
 
 
 def parsed_purchases(purchase_orders: DataFrame) -> DataFrame:
@@ -55,13 +53,13 @@ def parsed_purchases(purchase_orders: DataFrame) -> DataFrame:
             .withColumn("actual_date_p", parse_day_first("actual_delivery_date")))
 
 
-def fact_purchase(purchase_orders: DataFrame, dim_product: Keyed, dim_supplier: Keyed,
-                  dim_date: Keyed) -> Keyed:
+def purchase_rows(purchase_orders: DataFrame, dim_product: Keyed, dim_supplier: Keyed,
+                  dim_date: Keyed) -> DataFrame:
     """Delivered order rows resolved to product, supplier and three date keys.
 
     Every delivered version and repeated row stays; NULL quantity stays.
     """
-    rows = (parsed_purchases(purchase_orders)
+    return (parsed_purchases(purchase_orders)
             .filter(F.col("actual_date_p").isNotNull())
             .join(_date_lookup(dim_date, "order").withColumnRenamed("order_date", "order_date_p"),
                   "order_date_p")
@@ -73,32 +71,29 @@ def fact_purchase(purchase_orders: DataFrame, dim_product: Keyed, dim_supplier:
             .join(lookup(dim_supplier).select("supplier_id", "supplier_key"), "supplier_id")
             .select("purchase_order_id", "product_key", "supplier_key", "order_date_key",
                     F.col("promised_date_key"), "actual_date_key", "quantity"))
-    return assign_dense_keys(rows, "purchase_fact_key", rows.columns)
 
 
-def fact_sales_forecast(sales_forecast: DataFrame, dim_product: Keyed, dim_date: Keyed) -> Keyed:
+def sales_forecast_rows(sales_forecast: DataFrame, dim_product: Keyed, dim_date: Keyed) -> DataFrame:
     """Monthly demand rows resolved to product and date keys; NULL demand stays."""
-    rows = (sales_forecast
+    return (sales_forecast
             .withColumn("forecast_date_p", parse_day_first("forecast_date"))
             .join(lookup(dim_product), "sku")
             .join(_date_lookup(dim_date, "forecast")
                   .withColumnRenamed("forecast_date", "forecast_date_p"), "forecast_date_p")
             .select("product_key", F.col("forecast_date_key").alias("date_key"),
                     "historical_demand", "forecasted_demand"))
-    return assign_dense_keys(rows, "sales_forecast_key", rows.columns)
 
 
-def fact_logistics(logistics: DataFrame, fact_purchase: Keyed,
-                   dim_transport_mode: Keyed) -> Keyed:
+def logistics_rows(logistics: DataFrame, fact_purchase: Keyed,
+                   dim_transport_mode: Keyed) -> DataFrame:
     """Costed shipments linked by order id to every purchase fact row of their order."""
     purchases = fact_purchase.df.select("purchase_order_id", "purchase_fact_key")
-    rows = (logistics
+    return (logistics
             .filter(F.col("shipment_cost").isNotNull())
             .join(purchases, "purchase_order_id")
             .join(lookup(dim_transport_mode), "transport_mode")
             .select("shipment_id", "purchase_fact_key", "transport_mode_key",
                     "shipment_cost", "transit_delay_days"))
-    return assign_dense_keys(rows, "logistics_fact_key", rows.columns)
 
 
 def shipments_by_order_date(logistics: DataFrame, purchase_orders: DataFrame,
@@ -117,9 +112,9 @@ def shipments_by_order_date(logistics: DataFrame, purchase_orders: DataFrame,
                     "shipment_cost", "transit_delay_days"))
 
 
-def fact_logistics_by_order_date(logistics: DataFrame, purchase_orders: DataFrame,
+def logistics_by_order_date_rows(logistics: DataFrame, purchase_orders: DataFrame,
                                  fact_purchase: Keyed, dim_date: Keyed,
-                                 dim_transport_mode: Keyed) -> Keyed:
+                                 dim_transport_mode: Keyed) -> DataFrame:
     """The original logistics load: each shipment linked to every purchase fact
     row placed on its order's date, whatever the product, supplier or order.
 
@@ -129,8 +124,7 @@ def fact_logistics_by_order_date(logistics: DataFrame, purchase_orders: DataFram
     by_day = fact_purchase.df.select("purchase_fact_key", "order_date_key").join(
         _date_lookup(dim_date, "order"), "order_date_key").select(
         F.col("order_date").alias("order_day"), "purchase_fact_key")
-    rows = (shipments_by_order_date(logistics, purchase_orders, dim_transport_mode)
+    return (shipments_by_order_date(logistics, purchase_orders, dim_transport_mode)
             .join(by_day, "order_day")
             .select("shipment_id", "purchase_fact_key", "transport_mode_key",
                     "shipment_cost", "transit_delay_days"))
-    return assign_dense_keys(rows, "logistics_fact_key", rows.columns)

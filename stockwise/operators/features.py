@@ -18,7 +18,8 @@ from stockwise.operators.keys import Keyed
 def purchase_delivery_metrics(fact_purchase: DataFrame, dim_date: Keyed,
                               dim_supplier: Keyed) -> DataFrame:
     """Delivered purchases with real dates, order calendar parts, supplier details,
-    lead time, delay and a late flag (1 when the delay is positive, else 0)."""
+    lead time, delay and a late flag (1 when the delay is positive, else 0). The
+    purchases' surrogate key is kept where they have one."""
     d = lookup(dim_date)
     order = d.select(F.col("date_key").alias("order_date_key"),
                      F.col("full_date").alias("order_date"),
@@ -32,8 +33,9 @@ def purchase_delivery_metrics(fact_purchase: DataFrame, dim_date: Keyed,
     rows = (fact_purchase.join(order, "order_date_key").join(promised, "promised_date_key")
             .join(actual, "actual_date_key").join(sup, "supplier_key"))
     delay = F.datediff("actual_date", "promised_date")
+    keys = [c for c in ("purchase_fact_key",) if c in fact_purchase.columns]
     return rows.select(
-        "purchase_fact_key", "purchase_order_id", "product_key", "supplier_key", "supplier_id",
+        *keys, "purchase_order_id", "product_key", "supplier_key", "supplier_id",
         "supplier_name", "rating", "order_date", "promised_date", "actual_date", "order_year",
         "order_quarter", "order_month", "order_week", "quantity",
         F.datediff("actual_date", "order_date").alias("lead_time_days"),

@@ -110,3 +110,19 @@ def preview(df: DataFrame, n: int, order_by: list[str] | None = None) -> DataFra
 def member_counts(dim: DataFrame, key: str) -> DataFrame:
     """Rows per natural key of a dimension; a count above 1 means the key repeats."""
     return dim.groupBy(key).agg(F.count(F.lit(1)).alias("members"))
+
+
+# Every character with Unicode's White_Space property.
+WHITE_SPACE = (r"[\x09-\x0D\x20\x85\xA0\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}"
+               r"\x{205F}\x{3000}]+")
+
+
+def canonical_values(df: DataFrame, col: str) -> DataFrame:
+    """Each ``value`` of a text column, its ``rows`` and its ``canonical`` spelling: of the
+    values that differ only in case and white space the commonest, ties by code point."""
+    counts = df.filter(F.col(col).isNotNull()).groupBy(F.col(col).alias("value")).agg(
+        F.count("*").alias("rows"))
+    named = counts.withColumn("name", F.lower(F.trim(F.regexp_replace("value", WHITE_SPACE, " "))))
+    best = named.groupBy("name").agg(
+        F.min(F.struct((-F.col("rows")).alias("fewer"), "value")).alias("best"))
+    return named.join(best, "name").select("value", F.col("best.value").alias("canonical"), "rows")

@@ -1,8 +1,7 @@
 """Statistical tests and summaries as distributed aggregates.
 
-Quantiles are exact (``percentile``, linear interpolation at (n - 1) q); it keeps
-one counter per distinct value, which suits measures with bounded precision
-such as hours or cents. The approximate variants use ``percentile_approx``.
+Quantiles are exact (linear interpolation at (n - 1) q) and come from counts per distinct
+value with a distributed running total. The approximate variants use ``percentile_approx``.
 Every test ends in a one-row DataFrame; p-values come from
 ``stockwise.functions.distributions``.
 """
@@ -32,26 +31,28 @@ def describe(df: DataFrame, cols: list[str], name_col: str = "variable",
              by: str | None = None, places: int = 2) -> DataFrame:
     """Count, mean, sample std, min, quartiles and max of each column, rounded
     half to even to ``places``; per group of ``by`` when given (one column only)."""
-    def stats(c: str) -> list[Column]:
-        q = F.percentile(F.col(c), F.array(*[F.lit(p) for p in QUARTILES]))
-        return [F.count(c).alias("count"), F.avg(c).alias("mean"), F.stddev_samp(c).alias("std"),
-                F.min(c).cast("double").alias("min"), q.alias("q"),
-                F.max(c).cast("double").alias("max")]
+    def stats(c: str) -> DataFrame:
+        group = F.col(by) if by else F.lit(c)
+        plain = df.groupBy(group.alias(name_col)) if by else df.groupBy()
+        plain = plain.agg(F.count(c).alias("count"), F.avg(c).alias("mean"),
+                          F.stddev_samp(c).alias("std"), F.min(c).cast("double").alias("min"),
+                          F.max(c).cast("double").alias("max"))
+        quartiles = exact_quantiles(df, c, QUARTILES, ["p25", "p50", "p75"], by)
+        if by:
+            return plain.join(quartiles, F.col(name_col).eqNullSafe(F.col("grp")), "left")
+        return plain.crossJoin(quartiles).select(group.alias(name_col), "*")
 
     def r(c: Column) -> Column:
         return round_decimal(c, places)
 
     def finish(d: DataFrame) -> DataFrame:
-        return d.select(*d.columns[:1], "count", r(F.col("mean")).alias("mean"),
-                        r(F.col("std")).alias("std"), r(F.col("min")).alias("min"),
-                        r(F.col("q")[0]).alias("p25"), r(F.col("q")[1]).alias("p50"),
-                        r(F.col("q")[2]).alias("p75"), r(F.col("max")).alias("max"))
+        return d.select(name_col, "count", *[
+            r(F.col(c)).alias(c) for c in ("mean", "std", "min", "p25", "p50", "p75", "max")])
 
     if by is not None:
         (c,) = cols
-        return finish(df.groupBy(F.col(by).alias(name_col)).agg(*stats(c)))
-    parts = [df.agg(*stats(c)).select(F.lit(c).alias(name_col), "*") for c in cols]
-    return finish(reduce(DataFrame.unionByName, parts))
+        return finish(stats(c))
+    return finish(reduce(DataFrame.unionByName, map(stats, cols)))
 
 
 def pearson_test(df: DataFrame, x: str, y: str, alpha: float = 0.05) -> DataFrame:
@@ -62,12 +63,12 @@ def pearson_test(df: DataFrame, x: str, y: str, alpha: float = 0.05) -> DataFram
 
 
 def median_split(df: DataFrame, col: str, high: str, low: str,
-                 group_col: str = "group") -> DataFrame:
+                 group_col: str = "group", median_col: str = "median") -> DataFrame:
     """Label rows ``high`` when ``col`` is above its median, else ``low``; the
-    median is attached as ``median_<col>``."""
-    med = df.agg(F.median(col).cast("double").alias("__median"))
+    median is attached as ``median_col``."""
+    med = exact_quantiles(df, col, [0.5], [median_col]).select(median_col)
     return (df.crossJoin(F.broadcast(med))
-            .withColumn(group_col, F.when(F.col(col) > F.col("__median"), F.lit(high))
+            .withColumn(group_col, F.when(F.col(col) > F.col(median_col), F.lit(high))
                         .otherwise(F.lit(low))))
 
 
@@ -121,29 +122,32 @@ def _holds_rank(rank: Column) -> Column:
     return (F.col("before") <= rank) & (rank < F.col("before") + F.col("c"))
 
 
-def exact_quantiles(df: DataFrame, col: str, probs: list[float], names: list[str]) -> DataFrame:
-    """One row of exact quantiles of the non-NULL values of ``col``, interpolated
-    linearly at position (n - 1) q of the sorted values.
+def exact_quantiles(df: DataFrame, col: str, probs: list[float], names: list[str],
+                    by: str | None = None) -> DataFrame:
+    """``n`` and exact quantiles of the non-NULL values of ``col``, interpolated linearly at
+    position (n - 1) q of the sorted values: one row, or one per group of ``by`` as ``grp``.
 
     Values are counted per distinct value (a map-side combined aggregation), and
     a distributed running total gives each distinct value its range of ranks, so
-    no task ever holds all distinct values.
+    no task ever holds all distinct values, not even those of one group.
     """
-    counts = (df.select(F.col(col).cast("double").alias("v")).filter(F.col("v").isNotNull())
-              .groupBy("v").agg(F.count(F.lit(1)).alias("c")))
-    ranked = running_total(counts, "c", "before", ["v"])
-    n = counts.agg(F.sum("c").alias("n"))
+    group = F.col(by) if by else F.lit(0)
+    counts = (df.select(group.alias("grp"), F.col(col).cast("double").alias("v"))
+              .filter(F.col("v").isNotNull()).groupBy("grp", "v").agg(F.count("*").alias("c")))
+    ranked = running_total(counts, "c", "before", ["grp", "v"])
+    sizes = ranked.groupBy(F.col("grp").alias("g")).agg(
+        F.sum("c").alias("n"), F.min("before").alias("start"))
+    ranked = ranked.join(sizes, F.col("grp").eqNullSafe(F.col("g"))).withColumn(
+        "before", F.col("before") - F.col("start"))
     picks = []
     for p, name in zip(probs, names):
         pos = (F.col("n") - 1) * F.lit(p)
         lo, hi = F.floor(pos), F.ceil(pos)
-        picks += [F.max(F.when(_holds_rank(lo), F.col("v"))).alias(f"{name}__lo"),
-                  F.max(F.when(_holds_rank(hi), F.col("v"))).alias(f"{name}__hi"),
-                  F.first(pos - lo).alias(f"{name}__frac")]
-    found = ranked.crossJoin(F.broadcast(n)).agg(*picks)
-    return found.select(*[
-        (F.col(f"{nm}__lo") + F.col(f"{nm}__frac") * (F.col(f"{nm}__hi") - F.col(f"{nm}__lo")))
-        .alias(nm) for nm in names])
+        low = F.max(F.when(_holds_rank(lo), F.col("v")))
+        high = F.max(F.when(_holds_rank(hi), F.col("v")))
+        picks.append((low + F.max(pos - lo) * (high - low)).alias(name))
+    found = ranked.groupBy("grp") if by else ranked.groupBy()
+    return found.agg(F.coalesce(F.max("n"), F.lit(0)).alias("n"), *picks)
 
 
 def iqr_bounds(df: DataFrame, col: str, k: float = 1.5, exact: bool = True,
@@ -187,22 +191,13 @@ def box_summary(df: DataFrame, col: str, by: str | None, k: float = 1.5,
                 all_label: str = "all") -> DataFrame:
     """Per group (or over all rows, labelled ``all_label``, when ``by`` is None):
     n, quartiles, whiskers (extreme values inside the fences) and the count of
-    values beyond them. Group statistics are joined back by group; the whole-table
-    quartiles come from :func:`exact_quantiles`."""
+    values beyond them. Group statistics are joined back by group."""
     v = F.col(col).cast("double")
+    vals = df.select((F.col(by) if by else F.lit(all_label)).alias("grp"), v.alias("v")).filter(
+        F.col("v").isNotNull())
+    q = exact_quantiles(vals, "v", QUARTILES, ["q1", "median", "q3"], "grp" if by else None)
     if by is None:
-        vals = df.select(F.lit(all_label).alias("grp"), v.alias("v")).filter(
-            F.col("v").isNotNull())
-        q = (exact_quantiles(vals, "v", QUARTILES, ["q1", "median", "q3"])
-             .crossJoin(vals.agg(F.count(F.lit(1)).alias("n")))
-             .select(F.lit(all_label).alias("grp"), "n", "q1", "median", "q3"))
-    else:
-        vals = df.select(F.col(by).alias("grp"), v.alias("v")).filter(F.col("v").isNotNull())
-        q = vals.groupBy("grp").agg(
-            F.count(F.lit(1)).alias("n"),
-            F.percentile("v", F.array(*[F.lit(p) for p in QUARTILES])).alias("q"))
-        q = q.select("grp", "n", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"),
-                     F.col("q")[2].alias("q3"))
+        q = q.select(F.lit(all_label).alias("grp"), "*")
     iqr = F.col("q3") - F.col("q1")
     q = q.withColumn("lo", F.col("q1") - k * iqr).withColumn("hi", F.col("q3") + k * iqr)
     fences = q.select("grp", "lo", "hi")

@@ -6,6 +6,7 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stockwise.operators import quality
 from stockwise.plans.common import star_job
@@ -85,5 +86,28 @@ def duplicate_row_counts(spark: SparkSession, feed_dir: str) -> DataFrame:
 @star_job
 def downtime_reason_counts(star: StarSchema) -> DataFrame:
     """Loaded production runs per downtime reason, missing reasons as Unknown."""
-    runs = quality.fill_missing(star.fact_production, "downtime_reason", "Unknown")
+    runs = quality.fill_missing(star.rows("fact_production"), "downtime_reason", "Unknown")
     return quality.value_counts(runs, "downtime_reason", "runs")
+
+
+@star_job
+def dimension_member_counts(star: StarSchema) -> DataFrame:
+    """Rows of each dimension per natural key; members with several multiply their facts."""
+    members = {"dim_product": "sku", "dim_supplier": "supplier_id", "dim_date": "full_date",
+               "dim_warehouse": "warehouse_id", "dim_transport_mode": "transport_mode"}
+    return reduce(DataFrame.unionByName, [
+        quality.member_counts(star.table(name), key).select(
+            F.lit(name).alias("dimension"), F.col(key).cast("string").alias("member"),
+            F.col("members").alias("rows"))
+        for name, key in members.items()])
+
+
+def canonical_spellings(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Every spelling of a warehouse, downtime reason or transport mode with the commonest
+    spelling of the same name."""
+    columns = {"warehouse_id": "inventory", "downtime_reason": "production",
+               "transport_mode": "logistics"}
+    return reduce(DataFrame.unionByName, [
+        quality.canonical_values(read_feed(spark, feed_dir, feed).rows, column).select(
+            F.lit(column).alias("column_name"), "value", "canonical", "rows")
+        for column, feed in columns.items()])

@@ -83,3 +83,25 @@ DOWNTIME_REASON_COUNTS_SQL = f"""WITH {STAR_CTES}
 SELECT COALESCE(downtime_reason, 'Unknown') AS downtime_reason, COUNT(*)::BIGINT AS runs,
        100.0 * COUNT(*) / (SELECT COUNT(*) FROM fact_production) AS pct
 FROM fact_production GROUP BY 1"""
+
+DIMENSION_MEMBER_COUNTS_SQL = f"""WITH {STAR_CTES}
+SELECT dimension, member, COUNT(*)::BIGINT AS rows FROM (
+  SELECT 'dim_product' AS dimension, sku AS member FROM dim_product
+  UNION ALL SELECT 'dim_supplier', supplier_id FROM dim_supplier
+  UNION ALL SELECT 'dim_date', full_date::VARCHAR FROM dim_date
+  UNION ALL SELECT 'dim_warehouse', warehouse_id FROM dim_warehouse
+  UNION ALL SELECT 'dim_transport_mode', transport_mode FROM dim_transport_mode) d
+GROUP BY dimension, member"""
+
+CANONICAL_SPELLINGS_SQL = r"""WITH counted AS (
+  SELECT column_name, value, COUNT(*)::BIGINT AS rows,
+         lower(trim(regexp_replace(value,
+           '[\x{09}-\x{0D}\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+',
+           ' ', 'g'))) AS name
+  FROM (SELECT 'warehouse_id' AS column_name, warehouse_id AS value FROM inventory
+        UNION ALL SELECT 'downtime_reason', downtime_reason FROM production
+        UNION ALL SELECT 'transport_mode', transport_mode FROM logistics) v
+  WHERE value IS NOT NULL GROUP BY ALL)
+SELECT column_name, value, first_value(value) OVER (
+         PARTITION BY column_name, name ORDER BY rows DESC, value) AS canonical, rows
+FROM counted"""

@@ -15,7 +15,7 @@ from stockwise.plans.star import AnalysisFrames, StarSchema
 @star_job
 def supplier_scorecard(star: StarSchema) -> DataFrame:
     """Orders, on-time share, mean delay and lead-time mean and spread per supplier key."""
-    m = AnalysisFrames(star).purchase_metrics
+    m = AnalysisFrames(star).deliveries
     per = m.groupBy("supplier_key").agg(
         F.count(F.lit(1)).alias("orders"),
         F.count_if(F.col("delay_days") <= 0).alias("__on_time"),
@@ -50,7 +50,7 @@ def logistics_trend(star: StarSchema) -> DataFrame:
 @star_job
 def inventory_imbalance(star: StarSchema) -> DataFrame:
     """Shortfall below and surplus above reorder levels and stock-out share per warehouse."""
-    inv = star.fact_inventory
+    inv = star.rows("fact_inventory")
     per = inv.groupBy("warehouse_key").agg(
         F.count(F.lit(1)).alias("rows"),
         F.sum(F.greatest(F.col("reorder_level") - F.col("current_stock"), F.lit(0)))
@@ -67,7 +67,7 @@ def inventory_imbalance(star: StarSchema) -> DataFrame:
 def production_impact(star: StarSchema) -> DataFrame:
     """Output, downtime and downtime ratio per reason and month."""
     d = lookup(star.k_dim_date).select("date_key", "year", "month")
-    runs = star.fact_production.join(d, "date_key").withColumn(
+    runs = star.rows("fact_production").join(d, "date_key").withColumn(
         "downtime_reason", F.coalesce(F.col("downtime_reason"), F.lit("Unknown")))
     agg = runs.groupBy("downtime_reason", "year", "month").agg(
         F.count(F.lit(1)).alias("runs"),
@@ -75,3 +75,17 @@ def production_impact(star: StarSchema) -> DataFrame:
         F.sum("downtime_hours").cast("double").alias("downtime_hours"))
     return agg.withColumn("downtime_ratio",
                           safe_ratio(F.col("downtime_hours"), F.col("output_quantity")))
+
+
+@star_job
+def supplier_monthly_on_time(star: StarSchema) -> DataFrame:
+    """Orders and on-time share per supplier id and order month. An id with several records
+    goes by the first of its names."""
+    names = star.dim_supplier.groupBy("supplier_id").agg(
+        F.min("supplier_name").alias("supplier_name"))
+    per = AnalysisFrames(star).deliveries.groupBy(
+        "supplier_id", F.trunc("order_date", "month").alias("order_month")).agg(
+        F.count("*").alias("orders"), F.count_if(F.col("delay_days") <= 0).alias("on_time_orders"))
+    return per.join(names, "supplier_id").select(
+        "supplier_id", "supplier_name", "order_month", "orders", "on_time_orders",
+        pct(F.col("on_time_orders"), F.col("orders")).alias("on_time_pct"))

@@ -31,3 +31,13 @@ SELECT COALESCE(p.downtime_reason, 'Unknown') AS downtime_reason, d.year, d.mont
        SUM(p.downtime_hours)::DOUBLE AS downtime_hours,
        SUM(p.downtime_hours)::DOUBLE / NULLIF(SUM(p.output_quantity), 0) AS downtime_ratio
 FROM fact_production p JOIN dim_date d USING (date_key) GROUP BY 1, 2, 3"""
+
+SUPPLIER_MONTHLY_ON_TIME_SQL = f"""WITH {FEATURE_CTES}
+SELECT m.supplier_id, n.supplier_name, date_trunc('month', m.order_date)::DATE AS order_month,
+       COUNT(*)::BIGINT AS orders,
+       COUNT(*) FILTER (WHERE delay_days <= 0)::BIGINT AS on_time_orders,
+       100.0 * COUNT(*) FILTER (WHERE delay_days <= 0) / COUNT(*) AS on_time_pct
+FROM purchase_delivery_metrics m JOIN (
+  SELECT supplier_id, MIN(supplier_name) AS supplier_name FROM dim_supplier GROUP BY 1) n
+  ON n.supplier_id = m.supplier_id
+GROUP BY 1, 2, 3"""

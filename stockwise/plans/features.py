@@ -65,7 +65,7 @@ def future_demand_frame(star: StarSchema) -> DataFrame:
 def class_balance(star: StarSchema) -> DataFrame:
     """Class counts and shares of the late-delivery and stock-out labels."""
     a = AnalysisFrames(star)
-    delay = fe.label_balance(a.purchase_metrics.filter(F.col("quantity").isNotNull()),
+    delay = fe.label_balance(a.deliveries.filter(F.col("quantity").isNotNull()),
                              "delay_flag")
     stock = fe.label_balance(a.inventory_features, "stockout_flag")
     return reduce(DataFrame.unionByName, [delay, stock])
@@ -74,13 +74,13 @@ def class_balance(star: StarSchema) -> DataFrame:
 @star_job
 def delivery_summary(star: StarSchema) -> DataFrame:
     """Delayed and total orders with plain mean lead time and delay."""
-    return fe.delivery_summary(AnalysisFrames(star).purchase_metrics)
+    return fe.delivery_summary(AnalysisFrames(star).deliveries)
 
 
 @star_job
 def stockout_rate(star: StarSchema) -> DataFrame:
     """Share of loaded inventory rows below their reorder level."""
-    return fe.stockout_rate(star.fact_inventory)
+    return fe.stockout_rate(star.rows("fact_inventory"))
 
 
 @star_job

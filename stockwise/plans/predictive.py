@@ -17,6 +17,7 @@ from stockwise.operators import models as ml
 from stockwise.operators import splits
 from stockwise.operators.features import future_frame
 from stockwise.operators.joins import lookup
+from stockwise.operators.versions import latest_versions
 from stockwise.plans.common import star_job
 from stockwise.plans.star import AnalysisFrames, StarSchema
 from stockwise.session import output_dir, run_token
@@ -105,6 +106,15 @@ class CostModel:
         return train_rows.crossJoin(m).select("train_rows", "test_rows", "r2", "rmse")
 
 
+    def predictions(self) -> DataFrame:
+        """Held-out shipments with their actual and predicted cost."""
+        scored = self.model.transform(self.design.filter(F.col(splits.TEST_FLAG))).select(
+            "logistics_fact_key", F.col("prediction").alias("predicted_cost"))
+        return self.rows.join(scored, "logistics_fact_key").select(
+            "shipment_id", "transport_mode", "transit_delay_days", "quantity", "shipment_cost",
+            "predicted_cost")
+
+
 DEMAND_FEATURES = ["month", "quarter", "year", "product_key", "demand_lag1", "demand_roll3"]
 
 
@@ -267,6 +277,12 @@ def shipment_cost_regression(star: StarSchema) -> DataFrame:
     return CostModel(star).coefficients()
 
 
+@star_job
+def shipment_cost_predictions(star: StarSchema) -> DataFrame:
+    """Actual against predicted cost of each held-out shipment."""
+    return CostModel(star).predictions()
+
+
 @star_job
 def shipment_cost_metrics(star: StarSchema) -> DataFrame:
     """Hold-out R^2 and RMSE of the shipment cost model."""
@@ -313,6 +329,44 @@ def delay_model_accuracy(star: StarSchema) -> DataFrame:
         for m, s in _delay_scored(star).items()])
 
 
+@star_job
+def delay_logistic_coefficients(star: StarSchema) -> DataFrame:
+    """Coefficients of the logistic late-delivery model, as odds ratios and per standard
+    deviation of each input."""
+    clf = delay_classifier(star)
+    fitted = clf.logistic.stages[-1]
+    spread = clf.train().agg(*[F.stddev_samp(c).alias(c) for c in clf.features]).first()
+    terms = [("intercept", float(fitted.intercept), None)] + [
+        (name, float(value), spread[name])
+        for name, value in zip(clf.features, fitted.coefficients, strict=True)]
+    return star.spark.createDataFrame(terms, "term string, coefficient double, sd double").select(
+        "term", "coefficient", F.exp("coefficient").alias("odds_ratio"),
+        (F.col("coefficient") * F.col("sd")).alias("effect_per_sd"))
+
+
+@star_job
+def open_order_delay_risk(star: StarSchema) -> DataFrame:
+    """Every order not yet delivered with its probability of arriving late, from a forest
+    that learned from all delivered orders. Orders without a known product, supplier or
+    quantity have no probability."""
+    clf = delay_classifier(star)
+    model = ml.fit_forest_classifier(clf.rows, clf.features, clf.label, clf.trees, clf.depth,
+                                     clf.seed)
+    current = latest_versions(star.feed("purchase_orders"), "purchase_order_id", "received_at")
+    suppliers = star.dim_supplier.groupBy("supplier_id").agg(
+        F.min("supplier_key").alias("supplier_key"))
+    waiting = (current.filter(F.col("actual_delivery_date").isNull())
+               .join(lookup(star.k_dim_product), "sku", "left")
+               .join(suppliers, "supplier_id", "left"))
+    # Equal inputs get equal scores, so each combination is scored once.
+    asked = waiting.select(*clf.features).dropna().distinct()
+    scored = _tiered(clf.score(model, asked), "delay_probability").select(
+        *clf.features, "delay_probability", "risk_label")
+    return waiting.join(scored, clf.features, "left").select(
+        "purchase_order_id", "order_date", "promised_delivery_date", "sku", "supplier_id",
+        "quantity", "delay_probability", "risk_label")
+
+
 @star_job
 def delay_confusion_matrix(star: StarSchema) -> DataFrame:
     """Confusion matrix of both late-delivery models on held-out purchases."""

@@ -15,9 +15,28 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockwise.operators import dimensions as dims
 from stockwise.operators import facts
-from stockwise.operators.keys import Keyed
+from stockwise.operators.keys import Keyed, assign_dense_keys
 from stockwise.sources.feeds import read_feed
-from stockwise.sources.schemas import DIMENSIONS, FACTS
+from stockwise.sources.schemas import DIMENSIONS
+
+
+# The surrogate key of each fact, and how its rows are loaded.
+FACT_LOADS = {
+    "fact_inventory": ("inventory_key", lambda s: facts.inventory_rows(
+        s.feed("inventory"), s.k_dim_product, s.k_dim_warehouse, s.k_dim_supplier)),
+    "fact_production": ("production_key", lambda s: facts.production_rows(
+        s.feed("production"), s.k_dim_product, s.k_dim_date)),
+    "fact_purchase": ("purchase_fact_key", lambda s: facts.purchase_rows(
+        s.feed("purchase_orders"), s.k_dim_product, s.k_dim_supplier, s.k_dim_date)),
+    "fact_sales_forecast": ("sales_forecast_key", lambda s: facts.sales_forecast_rows(
+        s.feed("sales_forecast"), s.k_dim_product, s.k_dim_date)),
+    "fact_logistics": ("logistics_fact_key", lambda s: facts.logistics_rows(
+        s.feed("logistics"), s.keyed("fact_purchase"), s.k_dim_transport_mode)),
+    "fact_logistics_by_order_date": (
+        "logistics_fact_key", lambda s: facts.logistics_by_order_date_rows(
+            s.feed("logistics"), s.feed("purchase_orders"), s.keyed("fact_purchase"),
+            s.k_dim_date, s.k_dim_transport_mode)),
+}
 
 
 class StarSchema:
@@ -56,39 +75,18 @@ class StarSchema:
     def k_dim_transport_mode(self) -> Keyed:
         return dims.dim_transport_mode(self.feed("logistics"))
 
-    # facts
-    @cached_property
-    def k_fact_inventory(self) -> Keyed:
-        return facts.fact_inventory(self.feed("inventory"), self.k_dim_product,
-                                    self.k_dim_warehouse, self.k_dim_supplier)
-
-    @cached_property
-    def k_fact_production(self) -> Keyed:
-        return facts.fact_production(self.feed("production"), self.k_dim_product,
-                                     self.k_dim_date)
-
-    @cached_property
-    def k_fact_purchase(self) -> Keyed:
-        return facts.fact_purchase(self.feed("purchase_orders"), self.k_dim_product,
-                                   self.k_dim_supplier, self.k_dim_date)
-
-    @cached_property
-    def k_fact_sales_forecast(self) -> Keyed:
-        return facts.fact_sales_forecast(self.feed("sales_forecast"), self.k_dim_product,
-                                         self.k_dim_date)
-
-    @cached_property
-    def k_fact_logistics(self) -> Keyed:
-        return facts.fact_logistics(self.feed("logistics"), self.k_fact_purchase,
-                                    self.k_dim_transport_mode)
-
-    @cached_property
-    def k_fact_logistics_by_order_date(self) -> Keyed:
-        return facts.fact_logistics_by_order_date(
-            self.feed("logistics"), self.feed("purchase_orders"), self.k_fact_purchase,
-            self.k_dim_date, self.k_dim_transport_mode)
+    def rows(self, name: str) -> DataFrame:
+        """A fact's rows. Surrogate keys take a sort and a copy of the fact, so they are
+        there only if something has asked for them; aggregates don't need them."""
+        built = self.__dict__.get("k_" + name)
+        return built.df if built else FACT_LOADS[name][1](self)
 
     def keyed(self, name: str) -> Keyed:
+        """A dimension, or a fact with surrogate keys in the order of its own columns."""
+        if name in FACT_LOADS and "k_" + name not in self.__dict__:
+            rows = self.rows(name)
+            self.__dict__["k_" + name] = assign_dense_keys(rows, FACT_LOADS[name][0],
+                                                           rows.columns)
         return getattr(self, "k_" + name)
 
     def release(self) -> None:
@@ -112,7 +110,7 @@ class StarSchema:
         return self.keyed(name).df
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name in DIMENSIONS or name in FACTS or name == "fact_logistics_by_order_date":
+        if name in DIMENSIONS or name in FACT_LOADS:
             return self.keyed(name).df
         raise AttributeError(name)
 
@@ -129,6 +127,13 @@ class AnalysisFrames:
         s = self.star
         return purchase_delivery_metrics(s.fact_purchase, s.k_dim_date, s.k_dim_supplier)
 
+    @cached_property
+    def deliveries(self) -> DataFrame:
+        """The purchase metrics for aggregates, without surrogate keys."""
+        from stockwise.operators.features import purchase_delivery_metrics
+        s = self.star
+        return purchase_delivery_metrics(s.rows("fact_purchase"), s.k_dim_date, s.k_dim_supplier)
+
     @cached_property
     def shipments(self) -> DataFrame:
         from stockwise.operators.features import shipment_enriched
@@ -143,7 +148,7 @@ class AnalysisFrames:
     @cached_property
     def product_lead_time(self) -> DataFrame:
         from stockwise.operators.features import product_lead_time
-        return product_lead_time(self.purchase_metrics)
+        return product_lead_time(self.deliveries)
 
     @cached_property
     def product_demand_stats(self) -> DataFrame:

@@ -18,10 +18,10 @@ def delay_downtime_frame(star: StarSchema) -> DataFrame:
     """Per product: mean delay over its purchases next to mean non-NULL downtime
     over its runs, for products that have both."""
     a = AnalysisFrames(star)
-    delay = a.purchase_metrics.groupBy("product_key").agg(
+    delay = a.deliveries.groupBy("product_key").agg(
         F.avg("delay_days").cast("double").alias("avg_delay"),
         F.count(F.lit(1)).alias("purchases"))
-    down = (star.fact_production.filter(F.col("downtime_hours").isNotNull())
+    down = (star.rows("fact_production").filter(F.col("downtime_hours").isNotNull())
             .groupBy("product_key")
             .agg(F.avg(F.col("downtime_hours").cast("double")).alias("avg_downtime"),
                  F.count(F.lit(1)).alias("runs")))
@@ -33,7 +33,7 @@ def stockout_risk_frame(star: StarSchema) -> DataFrame:
     """Per product with lead time and inventory: 1 when any inventory row is below
     its reorder level, its label and the mean lead time."""
     a = AnalysisFrames(star)
-    risk = star.fact_inventory.groupBy("product_key").agg(
+    risk = star.rows("fact_inventory").groupBy("product_key").agg(
         F.max(stockout_flag(F.col("current_stock"), F.col("reorder_level")))
         .alias("stockout_risk"))
     return (a.product_lead_time.join(risk, "product_key")
@@ -43,9 +43,8 @@ def stockout_risk_frame(star: StarSchema) -> DataFrame:
 
 
 def delay_groups(star: StarSchema) -> DataFrame:
-    split = stats.median_split(delay_downtime_frame(star), "avg_delay", "High Delay",
-                               "Low Delay", "delay_group")
-    return split.withColumnRenamed("__median", "median_delay")
+    return stats.median_split(delay_downtime_frame(star), "avg_delay", "High Delay",
+                              "Low Delay", "delay_group", "median_delay")
 
 
 @star_job
@@ -115,7 +114,7 @@ def lead_time_stockout_point_biserial(star: StarSchema) -> DataFrame:
 
 def _measures(star: StarSchema) -> dict[str, tuple[DataFrame, str]]:
     return {"shipment_cost": (AnalysisFrames(star).shipments, "shipment_cost"),
-            "downtime_hours": (star.fact_production, "downtime_hours")}
+            "downtime_hours": (star.rows("fact_production"), "downtime_hours")}
 
 
 @star_job
@@ -141,7 +140,7 @@ def shipment_cost_outliers(star: StarSchema) -> DataFrame:
 @star_job
 def downtime_root_causes(star: StarSchema) -> DataFrame:
     """Downtime outliers per recorded reason, most frequent first."""
-    out = quality.fill_missing(stats.iqr_outliers(star.fact_production, "downtime_hours"),
+    out = quality.fill_missing(stats.iqr_outliers(star.rows("fact_production"), "downtime_hours"),
                                "downtime_reason", "Unknown")
     return (out.groupBy("downtime_reason").agg(F.count(F.lit(1)).alias("outliers"))
             .orderBy(F.col("outliers").desc(), F.col("downtime_reason").asc()))
@@ -167,7 +166,7 @@ def box_plot_summaries(star: StarSchema) -> DataFrame:
 @star_job
 def approx_downtime_fences(star: StarSchema) -> DataFrame:
     """Approximate interquartile fences and outliers for downtime at scale."""
-    prod = star.fact_production
+    prod = star.rows("fact_production")
     bounds = stats.iqr_bounds(prod, "downtime_hours", exact=False)
     return stats.outlier_summary(prod, "downtime_hours", bounds)
 

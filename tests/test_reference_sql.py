@@ -4,7 +4,7 @@
 import pytest
 
 from stockwise.plans import (audits, audits_sql, dashboards, dashboards_sql, features,
-                             features_sql, orders, orders_sql, study, study_sql, warehouse,
+                             features_sql, orders, orders_sql, planning, planning_sql, study, study_sql, warehouse,
                              warehouse_sql)
 from stockwise.plans import kpi_sql
 from stockwise.plans.star import StarSchema
@@ -64,6 +64,11 @@ CASES = [
     (dashboards.logistics_trend, dashboards_sql.LOGISTICS_TREND_SQL),
     (dashboards.inventory_imbalance, dashboards_sql.INVENTORY_IMBALANCE_SQL),
     (dashboards.production_impact, dashboards_sql.PRODUCTION_IMPACT_SQL),
+    (dashboards.supplier_monthly_on_time, dashboards_sql.SUPPLIER_MONTHLY_ON_TIME_SQL),
+    (audits.dimension_member_counts, audits_sql.DIMENSION_MEMBER_COUNTS_SQL),
+    (audits.canonical_spellings, audits_sql.CANONICAL_SPELLINGS_SQL),
+    (planning.planned_demand_accuracy, planning_sql.PLANNED_DEMAND_ACCURACY_SQL),
+    (planning.stock_transfer_plan, planning_sql.STOCK_TRANSFER_PLAN_SQL),
     (orders.purchase_order_current, orders_sql.PURCHASE_ORDER_CURRENT_SQL),
     (orders.purchase_order_quarantine, orders_sql.PURCHASE_ORDER_QUARANTINE_SQL),
 ]

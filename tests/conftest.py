@@ -22,17 +22,19 @@ def data_dir(scale: str) -> str:
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="stockwise-tests-")
-    session = (SparkSession.builder.master("local[4]")
+    builder = (SparkSession.builder.master("local[4]")
                .appName("stockwise-tests")
                .config("spark.ui.enabled", "false")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
-               .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-               .getOrCreate())
+               .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true"))
+    session = builder.getOrCreate()
+    if not session.conf.get("spark.checkpoint.dir", None):  # can only be set at the start
+        session.stop()
+        session = builder.config("spark.checkpoint.dir",
+                                 os.path.join(scratch, "checkpoints")).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
     session.conf.set("spark.stockwise.output.dir", os.path.join(scratch, "output"))
     yield session
 

@@ -2,9 +2,13 @@
 
 A text is a weighted set of five-word shingles. Improved consistent weighted sampling draws
 64 samples from it; two texts agree in a sample with a probability equal to their weighted
-Jaccard similarity. Texts that agree in a band of samples meet in a bucket, where each is
-paired with four pivots instead of all others, and the true similarity of a pair decides.
-Texts linked by such pairs form a group. Exact copies count as one text throughout.
+Jaccard similarity. Texts that agree in a band of samples meet in a bucket, and the true
+similarity of a pair decides. Texts linked by such pairs form a group. Exact copies count as
+one text throughout.
+
+In a bucket, all texts are first compared with four pivots. Then every text outside the
+bucket's largest group is compared with the whole bucket, so any two texts of a bucket are
+compared unless others link them already.
 
 Weights are damped: (1 + ln tf) times an idf between 1 and 1 + IDF_SPAN. Shared boilerplate
 counts a little less, but a pair's similarity stays close to that of plain shingle sets.
@@ -34,6 +38,7 @@ IDF_SPAN, RARE = 0.15, 0.002
 LEVEL = 0.1  # weights are powers of e ** LEVEL
 LEVELS = 32
 DRAWS = 1 << 16
+SLICE = 500  # texts; larger buckets are compared slice by slice
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -136,9 +141,32 @@ def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray
     return float(common / max(weights_a.sum() + weights_b.sum() - common, 1e-9))
 
 
-def linked_pairs(docs: DataFrame, text: str) -> tuple[DataFrame, DataFrame]:
-    """All texts by key, with their largest document id and count, and the pairs of keys
-    whose texts are similar."""
+def missing_links(part: pd.DataFrame, weight_of: np.ndarray) -> pd.DataFrame:
+    """Links between the groups (``root``) of some texts: each text that is ``open`` is
+    compared with all of them. One link between two groups is enough."""
+    sets = [weighted(words, weight_of) for words in part["words"]]
+    ends = np.cumsum([len(found) for found, _ in sets])
+    starts = np.append(0, ends[:-1])
+    distinct, place = np.unique(np.concatenate([found for found, _ in sets]), return_inverse=True)
+    weights = np.exp(LEVEL * np.concatenate([levels for _, levels in sets]))
+    total, own = np.add.reduceat(weights, starts), np.zeros(len(distinct))
+    keys, group, links = part["key"].to_numpy(), pd.factorize(part["root"])[0], []
+    for i in np.flatnonzero(part["open"]):
+        mine = slice(starts[i], ends[i])
+        own[place[mine]] = weights[mine]
+        common = np.add.reduceat(np.minimum(own[place], weights), starts)
+        own[place[mine]] = 0
+        near = np.flatnonzero((common >= SIMILARITY * (total[i] + total - common))
+                              & (group != group[i]))
+        joined, first = np.unique(group[near], return_index=True)
+        links += [(keys[i], keys[j]) for j in near[first]]
+        group[np.isin(group, joined)] = group[i]
+    return pd.DataFrame(links, columns=["a", "b"])
+
+
+def linked_texts(docs: DataFrame, text: str) -> tuple[DataFrame, DataFrame]:
+    """All texts by key, with their largest document id and count, and the keys of texts
+    similar to others with the root of their group."""
     words = docs.select(word_hashes(F.col(text)).alias("words")).where("words is not null")
     weight_of = idf(shingle_frequencies(words), docs.count())
 
@@ -172,8 +200,8 @@ def linked_pairs(docs: DataFrame, text: str) -> tuple[DataFrame, DataFrame]:
                 for i in (1, 2))
     chosen = F.array(F.min(one), F.max(one), F.min(two), F.max(two))
     pivots = members.groupBy("bucket").agg(
-        F.array_distinct(F.transform(chosen, lambda x: x.key)).alias("pivots"))
-    pivots = pivots.where(F.size("pivots") > 1)
+        F.array_distinct(F.transform(chosen, lambda x: x.key)).alias("pivots"),
+        F.count("*").alias("size")).where("size > 1")
     pairs = (members.join(pivots, "bucket").select("key", F.explode("pivots").alias("pivot"))
              .where("key <> pivot")
              .select(F.least("key", "pivot").alias("a"), F.greatest("key", "pivot").alias("b"))
@@ -183,13 +211,46 @@ def linked_pairs(docs: DataFrame, text: str) -> tuple[DataFrame, DataFrame]:
     likely = stored(
         pairs.join(slots.toDF("a", "slots_a"), "a").join(slots.toDF("b", "slots_b"), "b")
         .where(equal >= LIKELY * SAMPLES).select("a", "b"), "likely-pairs")
-    needed = likely.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    bodies = (docs.select(text_key(F.col(text)).alias("key"), F.col(text).alias("body"))
-              .join(needed, "key", "left_semi").dropDuplicates(["key"]))
-    verified = (likely.join(bodies.toDF("a", "text_a"), "a").join(bodies.toDF("b", "text_b"), "b")
+
+    def bodies(needed: DataFrame) -> DataFrame:
+        return (docs.select(text_key(F.col(text)).alias("key"), F.col(text).alias("body"))
+                .join(needed, "key", "left_semi").dropDuplicates(["key"]))
+
+    both = bodies(likely.select(F.explode(F.array("a", "b")).alias("key")).distinct())
+    verified = (likely.join(both.toDF("a", "text_a"), "a").join(both.toDF("b", "text_b"), "b")
                 .where(alike(word_hashes(F.col("text_a")), word_hashes(F.col("text_b")))
                        >= SIMILARITY).select("a", "b"))
-    return texts, stored(verified, "similar-pairs")
+    roots = components(stored(verified, "similar-pairs"))
+
+    # Where at most one member was no pivot, all pairs have been compared.
+    rooted = (members.join(pivots.where(F.col("size") > F.size("pivots") + 1), "bucket")
+              .select("bucket", "key", F.array_contains("pivots", F.col("key")).alias("pivot"))
+              .join(roots, "key", "left").withColumn("root", F.coalesce("root", "key")))
+    rooted, largest = stored(rooted, "larger-buckets"), F.struct("n", "root")
+    unfinished = (rooted.groupBy("bucket", "root")
+                  .agg(F.count("*").alias("n"), F.count_if(~F.col("pivot")).alias("open"))
+                  .groupBy("bucket").agg(
+                      F.max_by("root", largest).alias("main"),
+                      F.ceil(F.sum("n") / SLICE).alias("slices"),
+                      (F.sum("open") - F.max_by("open", largest)).alias("left"))
+                  .where("left > 0"))
+    own = F.pmod(F.xxhash64("key"), F.col("slices"))
+    # Any two slices of a bucket meet in one block.
+    blocks = stored(
+        rooted.join(unfinished, "bucket").select(
+            "bucket", "key", "root", (~F.col("pivot") & (F.col("root") != F.col("main")))
+            .alias("open"), own.alias("own"),
+            F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1)).alias("other"))
+        .select("key", "root", "open", F.struct(
+            "bucket", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+            .alias("block")), "blocks")
+    words = bodies(blocks.select("key").distinct()).select(
+        "key", word_hashes(F.col("body")).alias("words"))
+    links = stored(blocks.join(words, "key").groupBy("block").applyInPandas(
+        lambda part: missing_links(part, weight_of), "a binary, b binary"), "missing-links")
+    if links.isEmpty():
+        return texts, roots
+    return texts, components(links.unionByName(roots.where("key <> root").toDF("a", "b")))
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -217,8 +278,8 @@ def components(links: DataFrame) -> DataFrame:
 def near_groups(docs: DataFrame, text: str = "text") -> DataFrame:
     """``key`` of each text with its group's ``root``, ``group_id`` (smallest document id),
     ``keep_id`` (largest) and ``group_size`` in documents."""
-    texts, links = linked_pairs(docs, text)
-    rooted = texts.drop("s").join(components(links), "key", "left").withColumn(
+    texts, roots = linked_texts(docs, text)
+    rooted = texts.drop("s").join(roots, "key", "left").withColumn(
         "root", F.coalesce("root", "key"))
     rooted = stored(rooted, "rooted-texts")
     groups = rooted.groupBy("root").agg(

@@ -88,6 +88,21 @@ def test_near_copies_meet_and_others_do_not(docs):
     assert rows[3].group_size == 22 and rows[10].group_size == 1
 
 
+def test_near_copies_are_found_beside_a_shared_passage(spark):
+    draw = random.Random(8)
+
+    def words(n):
+        return [f"w{draw.randrange(10**6)}" for _ in range(n)]
+
+    passage, texts = words(260), []
+    for _ in range(150):  # two texts each that share a bit more than the passage
+        own = words(12)
+        texts += [" ".join(passage + own + words(26)) for _ in range(2)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    group = {r.doc_id: r.group_id for r in near_copies.near_copy_classes(docs).collect()}
+    assert all(group[i] == group[i + 1] for i in range(0, 300, 2))
+
+
 def test_nearest_equals_brute_force(spark, monkeypatch):
     monkeypatch.setattr(nearest, "SHARD_ROWS", 100)
     monkeypatch.setattr(nearest, "BLOCK_QUERIES", 3)

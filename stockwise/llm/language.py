@@ -19,7 +19,9 @@ from stockwise.llm.common import with_columns
 
 UNDETERMINED = "und"
 RESULT = "language string, score double, accepted boolean"
-CLEAR_BYTES = 200
+# Share of the smallest size by which it must lead. Nearly all texts in a learned language lead
+# by more, and nearly all in a language without a dictionary by less.
+MARGIN = 0.05
 NOT_LETTERS = re.compile(r"[\W\d_]+")
 
 
@@ -70,10 +72,9 @@ def _compressors(dictionaries: tuple[tuple[str, bytes], ...]) -> list:
 
 
 def identify(text: str | None, dictionaries: tuple[tuple[str, bytes], ...],
-             margin: int = 0) -> tuple[str, float, bool]:
-    """Language, score and whether the text is accepted: the smallest size must be more
-    than ``margin`` bytes ahead. A text that takes under ``CLEAR_BYTES`` bytes is too short
-    for a lead to show, and is accepted without one.
+             margin: float = MARGIN) -> tuple[str, float, bool]:
+    """Language, score and whether the text is accepted: the smallest size must be
+    ahead of all others by more than the share ``margin`` of itself.
 
     The score is the leader's share when each byte more makes a language 1.2 times less
     likely. Ties go to the language learned first. Without a letter: undetermined, 0.
@@ -86,10 +87,10 @@ def identify(text: str | None, dictionaries: tuple[tuple[str, bytes], ...],
     least, _, name = min(sizes)
     behind = [size - least for size, _, other in sizes if other != name]
     return (name, 1 / (1 + sum(1.2 ** -min(d, 1000) for d in behind)),
-            least < CLEAR_BYTES or all(d > margin for d in behind))
+            all(d > margin * least for d in behind))
 
 
-def language_of(text: Column, dictionaries: dict[str, bytes], margin: int = 0) -> Column:
+def language_of(text: Column, dictionaries: dict[str, bytes], margin: float = MARGIN) -> Column:
     """A struct of language, score (0 to 1) and accepted for each text."""
     learned = tuple(dictionaries.items())
 
@@ -104,7 +105,7 @@ def language_of(text: Column, dictionaries: dict[str, bytes], margin: int = 0) -
 
 
 def identify_languages(docs: DataFrame, dictionaries: dict[str, bytes], text: str = "text",
-                       margin: int = 0) -> DataFrame:
+                       margin: float = MARGIN) -> DataFrame:
     """``docs`` with ``language``, ``score`` and ``accepted`` (false where the margin is
     narrow or nothing can be told). Null, empty and letterless texts get ``und``. Input
     columns with those names are replaced."""

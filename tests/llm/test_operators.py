@@ -162,6 +162,18 @@ def test_languages_on_held_out_texts(docs):
     assert {rows[i].lang_pred for i in (400, 401, 402)} == {"und"}
 
 
+def test_texts_in_a_language_not_learned_are_rejected():
+    draw = random.Random(6)
+    other = "der hund und die katze schlafen unter einem grossen baum am wasser".split()
+    learned = tuple((lang, " ".join(draw.choices(words, k=2000)).encode())
+                    for lang, words in WORDS.items())
+    for size in (12, 400):  # short and long texts
+        for lang, words in WORDS.items():
+            found = language.identify(" ".join(draw.choices(words, k=size)), learned)
+            assert (found[0], found[2]) == (lang, True)
+        assert not language.identify(" ".join(draw.choices(other, k=size)), learned)[2]
+
+
 def test_secrets_equal_plain_patterns(docs):
     assign = re.compile(secret_scan.ASSIGN)
     found = {r.doc_id: r for r in secret_scan.secret_digests(docs).collect()}

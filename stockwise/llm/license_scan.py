@@ -1,7 +1,7 @@
 """Licences that texts mention, by ordered signature rules.
 
-Few texts contain a word that any licence needs; only those are looked at. There, a rule's
-pattern is tried if its keyword occurs. Of overlapping detections, one that lies inside
+A rule's pattern is tried on texts in which its keyword occurs, with any white space between
+the keyword's words. Of overlapping detections, one that lies inside
 another of higher priority, or inside a longer one of equal priority, is dropped.
 """
 
@@ -15,10 +15,6 @@ from pyspark.sql import functions as F
 from stockwise.llm.common import let, matches, with_columns
 from stockwise.llm.license_rules import rules
 
-WORTH_A_LOOK = (r"(?i)licen[cs]e|spdx|permission is|permission to use|redistributions of"
-                r"|public domain|creative ?commons|all rights reserved|free software"
-                r"|\bcc[ -]by|\bcc0|gpl|proprietary|apache|mozilla|boost[.]org|without any express")
-DETECTION = "array<struct<start: bigint, end: bigint, label: string, priority: int>>"
 CONFIDENCE = (0.0, 0.6, 0.9, 0.95, 1.0)  # by priority of the best detection
 # Words are runs of ASCII letters and digits and of all characters beyond ASCII.
 WORD, GAP = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]", r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -37,18 +33,19 @@ def detections(text: Column) -> Column:
     table = F.from_json(F.lit(json.dumps([dict(zip(names, r, strict=True)) for r in rules()])),
                         "array<struct<label: string, word: string, pattern: string, priority: int>>")
 
-    def apply(lower: Column) -> Column:
-        tried = F.filter(table, lambda r: F.contains(lower, r.word))
+    def apply(t: Column) -> Column:
+        tried = F.filter(table, lambda r: F.contains(t.flat, r.word))
         found = F.flatten(F.transform(tried, lambda r: F.transform(
-            matches(lower, r.pattern), lambda m: F.struct(
+            matches(t.lower, r.pattern), lambda m: F.struct(
                 m.start.alias("start"), m.end.alias("end"), r.label.alias("label"),
                 r.priority.alias("priority")))))
         return let(found, lambda all_: F.filter(all_, lambda d: ~F.exists(all_, lambda e: (
             e.start <= d.start) & (e.end >= d.end) & ((e.priority > d.priority) | (
                 (e.priority == d.priority) & (e.end - e.start > d.end - d.start))))))
 
-    return F.when(text.rlike(WORTH_A_LOOK), let(F.lower(text), apply)).otherwise(
-        F.array().cast(DETECTION))
+    lower = F.lower(text)
+    return let(F.struct(lower.alias("lower"), F.regexp_replace(lower, r"\s+", " ").alias("flat")),
+               apply)
 
 
 def find_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -62,7 +59,7 @@ def find_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
 def license_digests(docs: DataFrame) -> DataFrame:
     """Every document's word count, places of three common licence names, and labels."""
     body = F.coalesce(F.col("text"), F.lit(""))
-    named = F.when(body.rlike(WORTH_A_LOOK), F.struct(
+    named = F.when(body.rlike("(?i)license"), F.struct(
         F.regexp_extract_all(body, F.lit(PHRASE), F.lit(0)).alias("found"),
         F.split(body, PHRASE, -1).alias("gaps")))
     found = find_licenses(docs.select("doc_id", "text")).select(

@@ -195,6 +195,15 @@ def test_licences(docs):
     assert r.base_labels == "apache,gpl,mit" and rows[400].n_words == 0 and rows[10].labels == ""
 
 
+def test_licences_in_wrapped_text_and_by_short_names(spark):
+    texts = ["Licensed under the GNU Lesser\n  General Public License, version 2.1",
+             "Permission\nis hereby granted, free of charge, to any person obtaining a copy",
+             "Attribution-ShareAlike 4.0", "MIT-0", "0BSD"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: [d.label for d in r.licenses] for r in license_scan.find_licenses(docs).collect()}
+    assert "lgpl-2.1" in found[0] and all(found.values())
+
+
 class PlainBackoff:
     """The backoff model with dictionaries of all words and pairs."""
 

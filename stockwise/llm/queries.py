@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stockwise.llm import (backoff, copies, language, license_scan, near_copies,
-                           nearest, packing, secret_scan, sharding, tokens)
+                           nearest, packing, secret_scan, sharding, tokens, toxicity, whitening)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -60,3 +60,14 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
 def languages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's language by compression."""
     return language.predicted_languages(table(spark, folder, "documents"))
+
+
+def toxicities(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity by compression."""
+    return toxicity.predicted_toxicity(table(spark, folder, "documents"),
+                                       table(spark, folder, "labels"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's place along the four leading components, in standard deviations."""
+    return whitening.whitened_components(table(spark, folder, "embeddings"))

@@ -176,16 +176,34 @@ def merge_all(symbols: np.ndarray, lengths: np.ndarray,
     return ids[kept], np.bincount(owner[kept], minlength=len(lengths))
 
 
+class Remembered:
+    """Results by name in two generations. When the younger one is full, the older one goes and
+    it takes its place; what is asked for again becomes young again. So frequent names stay."""
+
+    def __init__(self, keep: int) -> None:
+        self.young: dict[str, bytes] = {}
+        self.old: dict[str, bytes] = {}
+        self.keep = keep
+
+    def missing(self, names: set[str]) -> set[str]:
+        """The names without a result; all others are in ``young`` afterwards."""
+        if len(self.young) > self.keep:
+            self.young, self.old = {}, self.young
+        absent = names.difference(self.young)
+        again = absent.intersection(self.old)
+        self.young.update(zip(again, map(self.old.__getitem__, again), strict=True))
+        return absent - again
+
+
 class Encoder:
-    """Texts to ids; what pre-tokens and the stretches between spaces encode to is kept,
-    up to ``keep`` entries each."""
+    """Texts to ids; what pre-tokens and the stretches between spaces encode to is remembered,
+    up to about ``keep`` entries in a generation."""
 
     def __init__(self, pattern: str, stretch: str, first: np.ndarray, last: np.ndarray,
                  pairs: PairTable, keep: int = 500_000) -> None:
         self.split, self.stretches = regex.compile(pattern).findall, re.compile(stretch).findall
-        self.first, self.last, self.pairs, self.keep = first, last, pairs, keep
-        self.known: dict[str, bytes] = {}
-        self.pieces: dict[str, bytes] = {}
+        self.first, self.last, self.pairs = first, last, pairs
+        self.known, self.pieces = Remembered(keep), Remembered(keep)
 
     def normal(self, text: str) -> str:
         return text
@@ -199,42 +217,51 @@ class Encoder:
         symbols[ends - 1] = self.last[data[ends - 1]]
         ids, counts = merge_all(symbols, lengths, self.pairs)
         packed, edges = ids.astype("<u4").tobytes(), [0, *(np.cumsum(counts) * 4).tolist()]
-        self.pieces.update(zip(new, map(packed.__getitem__, map(slice, edges, edges[1:])),
-                               strict=True))
+        self.pieces.young.update(zip(new, map(packed.__getitem__, map(slice, edges, edges[1:])),
+                                     strict=True))
 
     def _learn(self, new: list[str]) -> None:
         parts = list(map(self.split, new))
-        unknown = {piece for part in parts for piece in part}.difference(self.pieces)
+        unknown = self.pieces.missing({piece for part in parts for piece in part})
         if unknown:
             self._merge(list(unknown))
-        ids = self.pieces.__getitem__
-        self.known.update(zip(new, [ids(part[0]) if len(part) == 1 else b"".join(map(ids, part))
-                                    for part in parts], strict=True))
+        ids = self.pieces.young.__getitem__
+        self.known.young.update(zip(new, [
+            ids(part[0]) if len(part) == 1 else b"".join(map(ids, part)) for part in parts],
+            strict=True))
 
-    def encode(self, texts: Iterable[str], at_once: int = 4_000_000) -> Iterable[bytes]:
+    def encode(self, texts: Iterable[str], at_once: int = 25_000_000) -> Iterable[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers. Texts are taken
         together until they have ``at_once`` characters, to bound memory."""
         held, size = [], 0
         for text in texts:
-            held.append(self.stretches(self.normal(text)))
+            held.append(self.normal(text))
             size += len(text)
             if size >= at_once:
                 yield from self._encode(held)
                 held, size = [], 0
         yield from self._encode(held)
 
-    def _encode(self, held: list[list[str]]) -> Iterable[bytes]:
-        for kept in (self.known, self.pieces):
-            if len(kept) > self.keep:
-                kept.clear()
-        self._learn(list(set().union(*held).difference(self.known)))
-        for stretches in held:
-            yield b"".join(map(self.known.__getitem__, stretches))
+    def _encode(self, texts: list[str]) -> Iterable[bytes]:
+        """Texts are cut twice, since holding all their stretches would take much more memory."""
+        names: set[str] = set()
+        for text in texts:
+            names.update(self.stretches(text))
+        self._learn(list(self.known.missing(names)))
+        for text in texts:
+            yield b"".join(map(self.known.young.__getitem__, self.stretches(text)))
 
 
 class WordEncoder(Encoder):
     """A vocabulary of lower-case words with word ends; white space is dropped."""
 
+    def __init__(self, *parts) -> None:
+        super().__init__(*parts)
+        search = self.stretches
+        # Splitting is faster than searching, but it also cuts at four control characters.
+        self.stretches = lambda text: (
+            search(text) if any(c in text for c in "\x1c\x1d\x1e\x1f") else text.split())
+
     def normal(self, text: str) -> str:
         text = unicodedata.normalize("NFC", text)
         return text.lower() if "Σ" not in text else "".join(c.lower() for c in text)

@@ -69,6 +69,18 @@ def assign_dense_keys(df: DataFrame, key: str, order_by: list[str | Column] | No
     return Keyed(out.select(*cols), running, path)
 
 
+def next_keys(df: DataFrame, key: str, start: int) -> DataFrame:
+    """Add ``key``, unique numbers from ``start`` on, while the rows stream through their tasks.
+
+    For rows that join a stored table: nothing is sorted, counted or written for the keys. Tasks
+    take numbers in turn, up to 2^20 tasks, so the numbers have gaps.
+    """
+    row = F.monotonically_increasing_id()  # (task << 33) + place in the task
+    place, task = row.bitwiseAND(F.lit((1 << 33) - 1)), F.shiftright(row, 33)
+    return df.select((F.lit(start) + F.shiftleft(place, 20) + task).alias(key),
+                     *[c for c in df.columns if c != key])
+
+
 def running_total(df: DataFrame, weight: str, out: str, order_by: list[str | Column]) -> DataFrame:
     """Add ``out``: the sum of ``weight`` over all rows before each row in the
     order (0 for the first row).

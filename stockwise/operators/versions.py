@@ -28,3 +28,12 @@ def latest_versions(df: DataFrame, key: str, arrived: str) -> DataFrame:
 def merge_versions(current: DataFrame, batch: DataFrame, key: str, arrived: str) -> DataFrame:
     """The current table after merging a batch of versions into it."""
     return latest_versions(current.unionByName(batch), key, arrived)
+
+
+def newer_versions(current: DataFrame, batch: DataFrame, key: str, arrived: str) -> DataFrame:
+    """The latest versions in a batch that the current table lacks or holds an older one of."""
+    held = current.select(F.col(key).alias("_key"), F.col(arrived).alias("_arrived"))
+    found = latest_versions(batch, key, arrived)
+    return (found.join(held, found[key] == held["_key"], "left")
+            .where(F.col("_arrived").isNull() | (F.col(arrived) > F.col("_arrived")))
+            .select(found["*"]))

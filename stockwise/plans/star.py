@@ -12,6 +12,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stockwise.operators import dimensions as dims
 from stockwise.operators import facts
@@ -20,6 +21,12 @@ from stockwise.sources.feeds import read_feed
 from stockwise.sources.schemas import DIMENSIONS
 
 
+# Text by which feeds refer to each other or that tells members of a dimension apart; a star
+# schema with a collation compares it under that collation.
+COMPARED_TEXT = ("sku", "supplier_id", "supplier_name", "location", "warehouse_id",
+                 "transport_mode", "purchase_order_id", "production_id", "shipment_id")
+LOOSE_TEXT = "UNICODE_CI_RTRIM"  # ignores case and trailing blanks
+
 # The surrogate key of each fact, and how its rows are loaded.
 FACT_LOADS = {
     "fact_inventory": ("inventory_key", lambda s: facts.inventory_rows(
@@ -42,15 +49,21 @@ FACT_LOADS = {
 class StarSchema:
     """Lazily built dimensions and facts over feeds stored under ``feed_dir``."""
 
-    def __init__(self, spark: SparkSession, feed_dir: str, tolerant: bool = False):
+    def __init__(self, spark: SparkSession, feed_dir: str, tolerant: bool = False,
+                 collation: str | None = None):
         self.spark = spark
         self.feed_dir = feed_dir
         self.tolerant = tolerant
+        self.collation = collation
         self._feeds: dict[str, DataFrame] = {}
 
     def feed(self, name: str) -> DataFrame:
         if name not in self._feeds:
-            self._feeds[name] = read_feed(self.spark, self.feed_dir, name, self.tolerant).rows
+            rows = read_feed(self.spark, self.feed_dir, name, self.tolerant).rows
+            if self.collation:
+                rows = rows.withColumns({c: F.collate(c, self.collation)
+                                         for c in COMPARED_TEXT if c in rows.columns})
+            self._feeds[name] = rows
         return self._feeds[name]
 
     # dimensions
@@ -78,6 +91,8 @@ class StarSchema:
     def rows(self, name: str) -> DataFrame:
         """A fact's rows. Surrogate keys take a sort and a copy of the fact, so they are
         there only if something has asked for them; aggregates don't need them."""
+        if name not in FACT_LOADS:
+            return self.table(name)
         built = self.__dict__.get("k_" + name)
         return built.df if built else FACT_LOADS[name][1](self)
 

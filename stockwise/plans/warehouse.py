@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from stockwise.plans.common import star_job
 from stockwise.plans.kpi_views import publish_kpi_views
-from stockwise.plans.star import StarSchema
+from stockwise.plans.star import LOOSE_TEXT, StarSchema
 from stockwise.session import output_dir, run_token
-from stockwise.sources.feeds import REJECT_FLAG, read_feed
+from stockwise.sources.feeds import REJECT_FLAG, read_feed, read_table_csv
 from stockwise.sources.schemas import DIMENSIONS, FACTS, FEEDS, STAR_SCHEMAS
+from stockwise.sources.store import TableStore
 from stockwise.sources.tables import (export_csv, make_current, publish_parquet,
-                                      read_csv_export, version_path, write_version)
+                                      read_csv_export, version_path)
 
 # (fact, key column, dimension, dimension key) for every reference a fact holds
 FACT_REFERENCES = (
@@ -76,24 +77,26 @@ def orphaned_fact_keys(tables: dict[str, DataFrame]) -> DataFrame:
 
 def refresh_warehouse(star: StarSchema, target: str) -> dict[str, DataFrame]:
     """Write the ten star tables under ``target``, dimensions first and
-    ``fact_logistics`` after ``fact_purchase``. They replace the earlier tables
-    once no fact key is orphaned. Returns the written tables."""
-    token, root = run_token(), f"{target}/star"
-    written = {name: write_version(star.table(name), root, name, token)
-               for name in DIMENSIONS + FACTS}
+    ``fact_logistics`` after ``fact_purchase``. They replace the earlier tables in
+    one commit, once no fact key is orphaned. Returns the written tables."""
+    change = TableStore(star.spark, f"{target}/star", STAR_SCHEMAS).change("full refresh")
+    for name in DIMENSIONS + FACTS:
+        change.put(name, star.table(name))
+    written = {name: change.table(name).df for name in DIMENSIONS + FACTS}
     bad = orphaned_fact_keys(written).filter(F.col("orphans") > 0).collect()
     if bad:
         raise RuntimeError("orphaned fact keys after refresh: "
                            + ", ".join(f"{r['reference']}={r['orphans']}" for r in bad))
+    change.commit()
     for name, df in written.items():
-        make_current(star.spark, version_path(root, name, token))
         df.createOrReplaceTempView(name)
     return written
 
 
 def publish_star_table(star: StarSchema, name: str) -> DataFrame:
-    """Write one star table, replacing its earlier version, and return what was written."""
-    return publish_parquet(star.table(name), f"{output_dir(star.spark)}/star", name)
+    """Write one star table, replacing its earlier version, and return what was written. It
+    lies apart from the whole star schema, whose keys it need not match."""
+    return publish_parquet(star.table(name), f"{output_dir(star.spark)}/star-tables", name)
 
 
 def refresh_star_schema(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -183,6 +186,16 @@ def kpi_scorecard(spark: SparkSession, feed_dir: str) -> DataFrame:
         "CROSS JOIN production_downtime_ratio d CROSS JOIN lead_time_variability l")
 
 
+def star_ignoring_case(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Row counts of the star tables when ``Air``, ``AIR`` and ``air `` are one transport mode:
+    names and ids are compared without regard to case and trailing blanks, as many databases do
+    by default. Exact text stays the rule everywhere else."""
+    star = StarSchema(spark, feed_dir, collation=LOOSE_TEXT)
+    return reduce(DataFrame.unionByName, [
+        star.rows(name).agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count"))
+        for name in DIMENSIONS + FACTS])
+
+
 EXPORTED_TABLES = ("fact_inventory", "fact_production", "fact_purchase",
                    "fact_sales_forecast", "fact_logistics", "dim_supplier", "dim_date")
 
@@ -210,3 +223,16 @@ def export_clean_facts(spark: SparkSession, feed_dir: str) -> DataFrame:
         for name, path in paths.items()])
 
 
+def reimported_facts(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Export the facts and lookups as CSV, read them as an analysis would, without a schema, and
+    report each column's type and missing values."""
+    parts = []
+    for name, path in export_facts(StarSchema(spark, feed_dir), output_dir(spark)).items():
+        table = read_table_csv(spark, path)
+        counts = table.agg(F.count(F.lit(1)).alias("row_count"), *[
+            F.count_if(F.col(c).isNull()).alias(c) for c in table.columns])
+        columns = F.array(*[F.struct(F.lit(c).alias("column_name"), F.lit(kind).alias("column_type"),
+                                     F.col(c).alias("missing_values")) for c, kind in table.dtypes])
+        parts.append(counts.select(F.lit(name).alias("table_name"), "row_count", F.inline(columns)))
+    return reduce(DataFrame.unionByName, parts).select(
+        "table_name", "column_name", "column_type", "row_count", "missing_values")

@@ -34,3 +34,16 @@ EXPORT_CLEAN_FACTS_SQL = f"WITH {STAR_CTES}\n" + "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, COUNT(*)::BIGINT AS rows_written FROM {t}"
     for t in ("fact_inventory", "fact_production", "fact_purchase", "fact_sales_forecast",
               "fact_logistics", "dim_supplier", "dim_date"))
+
+# The same star over feeds in which text that is compared has lost case and trailing blanks.
+STAR_IGNORING_CASE_SQL = "WITH " + ",\n".join(
+    f"{feed} AS MATERIALIZED (SELECT * REPLACE ("
+    + ", ".join(f"lower(rtrim({c}, ' ')) AS {c}" for c in columns) + f") FROM main.{feed})"
+    for feed, columns in {
+        "suppliers": ("supplier_id", "supplier_name", "location"),
+        "inventory": ("sku", "warehouse_id", "supplier_id"),
+        "production": ("sku", "production_id"),
+        "purchase_orders": ("sku", "supplier_id", "purchase_order_id"),
+        "sales_forecast": ("sku",),
+        "logistics": ("purchase_order_id", "transport_mode", "shipment_id")}.items()
+) + ",\n" + REFRESH_STAR_SCHEMA_SQL.removeprefix("WITH ")

@@ -126,17 +126,37 @@ def read_feeds(spark: SparkSession, root: str, names: tuple[str, ...] = FEEDS,
     return {n: read_feed(spark, root, n, tolerant).rows for n in names}
 
 
+# Texts that analysis tools commonly read as a missing value.
+MISSING_MARKS = ("", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND",
+                 "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null")
+# Types that a column of text may turn out to have, the narrowest first, with the shape of a value.
+INFERRED_TYPES = (
+    ("boolean", r"(?i)^(true|false)$"),
+    ("bigint", r"^[+-]?[0-9]+$"),
+    ("double", r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"),
+    ("date", r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
+    ("timestamp_ntz", r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?$"),
+)
+
+
 def read_table_csv(spark: SparkSession, path: str,
-                   null_tokens: tuple[str, ...] = ("NULL", "None", "NA", "N/A", "")) -> DataFrame:
-    """Read an exported table by its header, inferring column types.
+                   missing_marks: tuple[str, ...] = MISSING_MARKS) -> DataFrame:
+    """Read an exported table by its header, with types told from the values.
 
-    The listed tokens read as NULL, as analysis tools commonly treat them.
+    Marks of missing values become NULL first, so ``5, NA`` is a column of whole numbers. A
+    column takes the first type that all its values fit, found for all columns in one pass over
+    the table; without a value it stays text.
     """
-    df = spark.read.option("header", True).option("inferSchema", True).csv(path)
-    out = []
-    for f in df.schema.fields:
-        c = F.col(f.name)
-        if isinstance(f.dataType, T.StringType):
-            c = F.when(~c.isin(*null_tokens), c)
-        out.append(c.alias(f.name))
-    return df.select(*out)
+    table = (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+             .csv(path))
+    names = [f"`{c.replace('`', '``')}`" for c in table.columns]
+    texts = [F.when(~F.col(c).isin(*missing_marks), F.col(c)) for c in names]
+    fits = table.agg(*[
+        F.struct(F.count(text).alias("values"), *[
+            F.count_if(text.rlike(shape) & text.try_cast(kind).isNotNull()).alias(kind)
+            for kind, shape in INFERRED_TYPES]).alias(f"c{i}")
+        for i, text in enumerate(texts)]).first()
+    kinds = [next((kind for kind, _ in INFERRED_TYPES if 0 < fit["values"] == fit[kind]), "string")
+             for fit in fits]
+    return table.select(*[text.cast(kind).alias(c) for text, kind, c in
+                          zip(texts, kinds, table.columns, strict=True)])

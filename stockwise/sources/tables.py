@@ -12,31 +12,27 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stockwise.session import run_token
+from stockwise.sources.files import hadoop_path
+from stockwise.sources.store import TableStore
 
 _MARKER = "_PUBLISHED"  # Spark's readers skip files whose name starts with an underscore
 
 
-def _hadoop_path(spark: SparkSession, path: str):
-    """The path and its file system, as Hadoop sees them."""
-    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return found, found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
 def version_path(root: str, name: str, token: str) -> str:
     return f"{root.rstrip('/')}/{name}/version={token}"
 
 
 def make_current(spark: SparkSession, path: str) -> None:
     """Let readers of the table see the version at ``path``."""
-    marker, files = _hadoop_path(spark, f"{path}/{_MARKER}")
+    marker, files = hadoop_path(spark, f"{path}/{_MARKER}")
     files.create(marker).close()
 
 
 def current_path(spark: SparkSession, root: str, name: str) -> str:
     """Folder of the newest published version of a table or export."""
-    folder, files = _hadoop_path(spark, f"{root.rstrip('/')}/{name}")
+    folder, files = hadoop_path(spark, f"{root.rstrip('/')}/{name}")
     found = [str(s.getPath().toString()) for s in files.listStatus(folder)]
-    marked = [p for p in found if files.exists(_hadoop_path(spark, f"{p}/{_MARKER}")[0])]
+    marked = [p for p in found if files.exists(hadoop_path(spark, f"{p}/{_MARKER}")[0])]
     if not marked:
         raise FileNotFoundError(f"{name} has no published version under {root}")
     return max(marked)
@@ -44,7 +40,9 @@ def current_path(spark: SparkSession, root: str, name: str) -> str:
 
 def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The current version of a published table, also one from another session."""
-    return spark.read.parquet(current_path(spark, root, name))
+    parts = TableStore(spark, root, {}).snapshot().tables.get(name)
+    paths = [f"{root}/{p.folder}" for p in parts] if parts else [current_path(spark, root, name)]
+    return spark.read.parquet(*paths)
 
 
 def write_version(df: DataFrame, root: str, name: str, token: str) -> DataFrame:

@@ -34,6 +34,7 @@ CASES = [
     (warehouse.fact_sales_forecast, warehouse_sql.FACT_SALES_FORECAST_SQL),
     (warehouse.fact_logistics, warehouse_sql.FACT_LOGISTICS_SQL),
     (warehouse.fact_logistics_by_order_date, warehouse_sql.FACT_LOGISTICS_BY_ORDER_DATE_SQL),
+    (warehouse.star_ignoring_case, warehouse_sql.STAR_IGNORING_CASE_SQL),
     (features.purchase_delivery_metrics, features_sql.PURCHASE_DELIVERY_METRICS_SQL),
     (features.shipment_enriched, features_sql.SHIPMENT_ENRICHED_SQL),
     (features.demand_features, features_sql.DEMAND_FEATURES_SQL),

@@ -5,7 +5,8 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from stockwise.sources.feeds import FeedSchemaError, read_feed, read_feed_csv
+from stockwise.sources.feeds import (FeedSchemaError, read_feed, read_feed_csv,
+                                     read_table_csv)
 from stockwise.sources.schemas import FEED_SCHEMAS, STAR_SCHEMAS
 from stockwise.sources.tables import (current_path, export_csv, publish_parquet,
                                       read_csv_export, read_published, write_version)
@@ -133,3 +134,31 @@ def test_tolerant_staging_counts_rejections(spark, small_dir):
     rows = {r.feed: (r.rows_read, r.rows_rejected) for r in out.collect()}
     assert rows["inventory"] == (3, 1)
     assert rows["calendar"][1] == 0
+
+
+def test_types_are_told_after_missing_marks_are_removed(spark):
+    root = tempfile.mkdtemp(prefix="stockwise-types-")
+    # made-up values: whole numbers with a mark, decimals, days, codes, nothing, too large for long
+    with open(f"{root}/t.csv", "w") as fh:
+        fh.write("n,x,day,code,none,huge,a b,flag\n5,1.5,2024-01-02,A1,NA,99999999999999999999,1e3,true\n"
+                 "NA,NaN,,007,,1,2,FALSE\n-7,2,2024-02-30x,,null,2,.5,n/a\n")
+    found = read_table_csv(spark, f"{root}/t.csv")
+    assert dict(found.dtypes) == {"n": "bigint", "x": "double", "day": "string", "code": "string",
+                                  "none": "string", "huge": "double", "a b": "double",
+                                  "flag": "boolean"}
+    assert [r.n for r in found.collect()] == [5, None, -7]
+
+
+def test_reimported_facts_keep_types_and_missing_values(spark, small_dir):
+    whole = {"int": "bigint", "decimal(5,2)": "double", "decimal(10,2)": "double"}
+    found = {(r.table_name, r.column_name): r
+             for r in warehouse.reimported_facts(spark, small_dir).collect()}
+    star = StarSchema(spark, small_dir)
+    for name in warehouse.EXPORTED_TABLES:
+        table = star.table(name).cache()
+        for column, kind in table.dtypes:
+            row = found.pop((name, column))
+            assert row.column_type == whole.get(kind, kind)
+            assert row.row_count == table.count()
+            assert row.missing_values == table.where(table[column].isNull()).count()
+    assert not found

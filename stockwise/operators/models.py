@@ -26,13 +26,15 @@ WEIGHT = "class_weight"
 
 
 PARTITION_ROWS = 10_000
+SEARCHED_DEPTHS = (4, 6, 8, 12, 16, 24)
 
 
 def spread(df: DataFrame) -> DataFrame:
     """Deal a training frame into partitions that depend on its rows alone. Forests draw
-    their samples by partition, so a fit is the same on every cluster."""
-    row = F.xxhash64(*df.columns)
-    parts = max(1, math.ceil(df.count() / PARTITION_ROWS))
+    their samples by partition, so a fit is the same on every cluster. Beyond a million rows
+    both the number and the size of partitions grow, each with the square root of the rows."""
+    row, n = F.xxhash64(*df.columns), df.count()
+    parts = max(1, math.ceil(n / max(PARTITION_ROWS, 10 * math.isqrt(n))))
     return df.repartition(parts, row).sortWithinPartitions(row)
 
 
@@ -75,6 +77,35 @@ def fit_forest_classifier(train: DataFrame, features: list[str], label: str, tre
     return Pipeline(stages=[_assembler(features), rf]).fit(spread(weighted))
 
 
+def log_loss(scored: DataFrame, label: str) -> float:
+    """Mean surprise at the labels of scored rows, both classes counting alike."""
+    given = F.when(F.col(label) == 1, F.col("p1")).otherwise(1 - F.col("p1"))
+    per_class = scored.groupBy(label).agg(F.avg(-F.log(F.greatest(given, F.lit(1e-6)))).alias("loss"))
+    return per_class.agg(F.avg("loss")).first()[0] or 0.0
+
+
+def forest_depth(train: DataFrame, id_col: str, features: list[str], label: str, trees: int = 20,
+                 seed: int = 42, depths: tuple[int, ...] = SEARCHED_DEPTHS,
+                 most_rows: int = 100_000) -> int:
+    """The depth at which a smaller forest predicts a held-out fifth of the training rows best.
+
+    Depths are tried from shallow to deep, until going deeper doesn't help any more: each
+    further level can double the time of a fit. The search takes about ``most_rows`` rows, chosen
+    by hash; the forest itself is then fitted on all.
+    """
+    place = F.pmod(F.xxhash64(id_col, F.lit(seed)), F.lit(1 << 20))
+    held_out = place % 5 == 0
+    train = train.where(place < (1 << 20) * min(1.0, most_rows / max(1, train.count()))).checkpoint()
+    best, least = depths[0], math.inf
+    for depth in depths:
+        model = fit_forest_classifier(train.where(~held_out), features, label, trees, depth, seed)
+        loss = log_loss(positive_probability(model.transform(train.where(held_out))), label)
+        if loss >= least:
+            break
+        best, least = depth, loss
+    return best
+
+
 def fit_logistic(train: DataFrame, features: list[str], label: str, c: float = 1.0,
                  max_iter: int = 1000) -> PipelineModel:
     """Balanced, L2-penalised logistic regression on unscaled features.

@@ -26,11 +26,9 @@ from stockwise.sources.tables import export_csv, make_current, version_path
 DELAY_NAMES = {0: "On Time", 1: "Delayed"}
 STOCKOUT_NAMES = {0: "Safe", 1: "At Risk"}
 
-# Forest sizes: 200 trees everywhere, depth 8. Classifier depth is a parameter
-# (Spark allows at most 30); each extra level roughly doubles the fit time.
+# Forest sizes. Classifiers choose their depth by how well they predict held-out rows.
 FOREST_TREES = 200
 DEMAND_DEPTH = 8
-CLASSIFIER_DEPTH = 8
 
 
 def publish_csv(df: DataFrame, name: str) -> DataFrame:
@@ -187,9 +185,14 @@ class Classifier:
     """A balanced binary classifier over a stratified 80/20 split."""
 
     def __init__(self, rows: DataFrame, id_col: str, label: str, features: list[str],
-                 trees: int = FOREST_TREES, depth: int = CLASSIFIER_DEPTH, seed: int = 42):
+                 trees: int = FOREST_TREES, seed: int = 42):
         self.rows, self.id_col, self.label, self.features = rows, id_col, label, features
-        self.trees, self.depth, self.seed = trees, depth, seed
+        self.trees, self.seed = trees, seed
+
+    @cached_property
+    def depth(self) -> int:
+        return ml.forest_depth(self.train(), self.id_col, self.features, self.label,
+                               seed=self.seed)
 
     @cached_property
     def split(self) -> DataFrame:

@@ -161,3 +161,30 @@ def test_logistic_solution_has_zero_gradient(star):
     grad = (w * (p - y)) @ x / w.sum() + beta / w.sum()
     assert np.all(np.abs(grad * x.std(axis=0)) < 1e-4)
     assert abs((w * (p - y)).sum() / w.sum()) < 1e-4
+
+
+def test_chosen_forest_depth_is_best_on_held_out_rows(spark):
+    # Made-up labels: class 1 where two of three coarse features agree, which takes depth.
+    rows = [(i, i % 7, i // 7 % 5, i // 35 % 6, int((i % 7 + i // 7 % 5 + i // 35 % 6) % 3 == 0))
+            for i in range(3000)]
+    train = spark.createDataFrame(rows, "id long, a int, b int, c int, y int").cache()
+    chosen = ml.forest_depth(train, "id", ["a", "b", "c"], "y", trees=10)
+    fresh = train.where("id % 4 = 0")
+    losses = {depth: ml.log_loss(ml.positive_probability(ml.fit_forest_classifier(
+        train.where("id % 4 != 0"), ["a", "b", "c"], "y", 10, depth).transform(fresh)), "y")
+        for depth in (4, chosen)}
+    assert chosen > 4 and losses[chosen] <= losses[4]
+
+
+def test_forest_stays_shallow_without_a_signal(spark):
+    rows = [(i, hash((i, 1)) % 100, hash((i, 2)) % 2) for i in range(1500)]
+    train = spark.createDataFrame(rows, "id long, a int, y int").cache()
+    assert ml.forest_depth(train, "id", ["a"], "y", trees=10) <= 6
+
+
+def test_risk_distribution_counts_every_scored_row(star):
+    found = predictive.risk_distribution.on_star(star).collect()
+    rows = {source: sum(r.rows for r in found if r.source == source)
+            for source in ("supplier_delay", "stockout")}
+    assert rows == {"supplier_delay": predictive.delay_classifier(star).test().count(),
+                    "stockout": predictive.stockout_classifier(star).rows.count()}

@@ -7,6 +7,7 @@ language; the smallest result names the language. Only letters count, in lower c
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -51,7 +52,8 @@ def language_dictionaries(labelled: DataFrame, text: str = "text", language: str
     sample = (known.where(drawn).select("language", F.substring("text", 1, part).alias("text"))
               .distinct().limit(2 * texts_per_language * len(counts)).collect())
     held: dict[str, list[bytes]] = {name: [] for name in sorted(counts, key=lambda x: (-counts[x], x))}
-    for row in sorted(sample):
+    # In no order of their content, so that the kept part stands for the whole sample.
+    for row in sorted(sample, key=lambda r: zlib.crc32(r["text"].encode("utf-8", "replace"))):
         held[row["language"]].append(letters(row["text"])[:part])
     joined = {name: b" ".join(parts)[:dictionary_bytes] for name, parts in held.items()}
     return {name: raw for name, raw in joined.items() if len(raw) >= 8}
@@ -80,7 +82,7 @@ def identify(text: str | None, dictionaries: tuple[tuple[str, bytes], ...],
     likely. Ties go to the language learned first. Without a letter: undetermined, 0.
     """
     raw = letters(text or "")
-    if not raw or not dictionaries:
+    if not raw or not dictionaries or not any(map(str.isalpha, text)):
         return UNDETERMINED, 0.0, False
     sizes = [(len(c.compress(raw)), i, name)
              for i, (name, c) in enumerate(_compressors(dictionaries))]

@@ -295,3 +295,9 @@ def test_pipeline_takes_odd_and_empty_tables(spark, docs):
             if name != "packing":
                 assert rows.columns == before.columns
         assert (rows.count() > 0) == (docs is not None and before.count() > 0)
+
+
+def test_number_signs_are_no_letters():
+    known = (("en", b"the house and the garden near the water"), ("fr", b"la maison dans le jardin"))
+    for text in ("½ ²", "① Ⅳ", "12 !", "", None):
+        assert language.identify(text, known)[::2] == ("und", False)

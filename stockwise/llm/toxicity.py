@@ -123,9 +123,10 @@ def fit_toxicity(labelled: DataFrame, text: str = "text", toxic: str = "toxic",
     if len(counts) < 2:
         return None
     place = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
-    share = F.when(F.col("toxic") == 1, texts_per_label / counts[1]).otherwise(
-        texts_per_label / counts[0])
-    sample = (known.where(place < share)
+    shares = [texts_per_label / counts[label] for label in (0, 1)]
+    # The first filter needs the text alone, so it spares a join with the labels all other texts.
+    sample = (known.where(place < max(shares))
+              .where(place < F.when(F.col("toxic") == 1, shares[1]).otherwise(shares[0]))
               .select("toxic", F.substring("text", 1, characters).alias("text"),
                       F.xxhash64("text", F.lit(1)).alias("order"))
               .distinct().limit(4 * texts_per_label).collect())

@@ -118,11 +118,13 @@ def components_of(covariance: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarra
     Inverse iteration starts from fixed vectors. Components whose eigenvalues lie close
     together are kept orthogonal to each other at every step.
     """
+    if not len(covariance):
+        return np.zeros(0), np.zeros((0, 0))
     diagonal, beside, q = tridiagonal(covariance)
     values = leading_eigenvalues(diagonal, beside, k)
     values = [v for v in values if v > 0 and v > SMALLEST_SHARE * values[0]]
     t = np.diag(diagonal) + np.diag(beside, 1) + np.diag(beside, -1)
-    scale = np.abs(t).max() if len(t) else 0.0
+    scale = np.abs(t).max()
     vectors = np.zeros((len(t), len(values)))
     random = np.random.default_rng(7)
     for i, value in enumerate(values):

@@ -36,7 +36,7 @@ def test_whitened_vectors(spark):
     random = np.random.default_rng(3)
     raw = (random.standard_normal((200, 6)) * [5, 3, 2, 1, 0.5, 0.1]).astype("float32")
     rows = [(i, v.tolist()) for i, v in enumerate(raw)]
-    rows += [(900, rows[0][1])] * 300 + [(901, None), (902, [1.0, None, 0, 0, 0, 0]),
+    rows += [(900, rows[0][1])] * 300 + [(901, None), (902, [1.0, None, 0.0]),
                                          (903, [math.nan] * 6), (904, [math.inf] * 6)]
     found = whitening.whitened_components(spark.createDataFrame(rows, SCHEMA)).collect()
     whole = np.floor(256 * raw.astype(float))

@@ -117,12 +117,17 @@ WHITE_SPACE = (r"[\x09-\x0D\x20\x85\xA0\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}
                r"\x{205F}\x{3000}]+")
 
 
+def plain_name(text: Column) -> Column:
+    """Lower-cased text with single spaces, by which differently written names are compared."""
+    return F.lower(F.trim(F.regexp_replace(text, WHITE_SPACE, " ")))
+
+
 def canonical_values(df: DataFrame, col: str) -> DataFrame:
     """Each ``value`` of a text column, its ``rows`` and its ``canonical`` spelling: of the
     values that differ only in case and white space the commonest, ties by code point."""
     counts = df.filter(F.col(col).isNotNull()).groupBy(F.col(col).alias("value")).agg(
         F.count("*").alias("rows"))
-    named = counts.withColumn("name", F.lower(F.trim(F.regexp_replace("value", WHITE_SPACE, " "))))
+    named = counts.withColumn("name", plain_name(F.col("value")))
     best = named.groupBy("name").agg(
         F.min(F.struct((-F.col("rows")).alias("fewer"), "value")).alias("best"))
     return named.join(best, "name").select("value", F.col("best.value").alias("canonical"), "rows")

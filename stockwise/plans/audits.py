@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwise.operators import quality
+from stockwise.operators.similar import similar_records
 from stockwise.plans.common import star_job
 from stockwise.plans.star import StarSchema
 from stockwise.sources.feeds import read_feed, read_feeds
@@ -111,3 +112,10 @@ def canonical_spellings(spark: SparkSession, feed_dir: str) -> DataFrame:
         quality.canonical_values(read_feed(spark, feed_dir, feed).rows, column).select(
             F.lit(column).alias("column_name"), "value", "canonical", "rows")
         for column, feed in columns.items()])
+
+
+def similar_suppliers(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Suppliers that may be registered twice: different ids, names that share at least 70 % of
+    their groups of three letters."""
+    return similar_records(read_feed(spark, feed_dir, "suppliers").rows, "supplier_id",
+                           "supplier_name")

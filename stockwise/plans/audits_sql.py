@@ -105,3 +105,22 @@ CANONICAL_SPELLINGS_SQL = r"""WITH counted AS (
 SELECT column_name, value, first_value(value) OVER (
          PARTITION BY column_name, name ORDER BY rows DESC, value) AS canonical, rows
 FROM counted"""
+
+_WHITE_SPACE = (r"[\x{09}-\x{0D}\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}"
+                r"\x{202F}\x{205F}\x{3000}]+")
+
+SIMILAR_SUPPLIERS_SQL = f"""WITH named AS (
+  SELECT DISTINCT supplier_id, supplier_name,
+         lower(trim(regexp_replace(supplier_name, '{_WHITE_SPACE}', ' ', 'g'))) AS name
+  FROM suppliers WHERE supplier_name IS NOT NULL),
+grouped AS (
+  SELECT supplier_id, supplier_name, list_distinct(list_transform(
+           range(1, greatest(length(name) - 2, 1) + 1), lambda i: substring(name, i, 3))) AS parts
+  FROM named),
+pairs AS (
+  SELECT a.supplier_id AS supplier_id_1, a.supplier_name AS supplier_name_1,
+         b.supplier_id AS supplier_id_2, b.supplier_name AS supplier_name_2,
+         len(list_intersect(a.parts, b.parts)) AS shared, len(a.parts) + len(b.parts) AS total
+  FROM grouped a JOIN grouped b ON a.supplier_id < b.supplier_id)
+SELECT * EXCLUDE (shared, total), shared / (total - shared) AS similarity
+FROM pairs WHERE shared / (total - shared) >= 0.7"""

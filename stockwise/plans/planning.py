@@ -1,13 +1,16 @@
 """Planning jobs: how good the planners' demand forecasts were, which products run out of
-stock, and which transfers between warehouses would fill shortfalls."""
+stock, which transfers between warehouses would fill shortfalls, and what to buy beyond them."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockwise.functions.dates import parse_day_first
+from stockwise.functions.numeric import pct
 from stockwise.operators.joins import lookup
 from stockwise.plans.common import star_job
+from stockwise.plans.deliveries import latest_orders
 from stockwise.plans.predictive import DemandModels
 from stockwise.plans.star import StarSchema
 
@@ -88,3 +91,45 @@ def projected_stock_outs(star: StarSchema) -> DataFrame:
     rows = stock_projection(DemandModels(star).future(), counted_stock(star))
     return rows.join(lookup(star.k_dim_product), "product_key").select(
         "sku", "month", "opening_stock", "forecast_demand", "projected_stock", "runs_out")
+
+
+def punctual_suppliers(orders: DataFrame) -> DataFrame:
+    """The most punctual of the suppliers that have delivered each product, judged by all their
+    deliveries. Ties go to the one with more deliveries, then to the first id."""
+    arrived, promised = map(parse_day_first, ("actual_delivery_date", "promised_delivery_date"))
+    delivered = (orders.select("sku", "supplier_id", F.datediff(arrived, promised).alias("delay"))
+                 .where("supplier_id IS NOT NULL AND delay IS NOT NULL")
+                 .groupBy("sku", "supplier_id")
+                 .agg(F.count("*").alias("orders"), F.count_if(F.col("delay") <= 0).alias("on_time")))
+    records = (delivered.groupBy("supplier_id")
+               .agg(F.sum("orders").alias("orders"), F.sum("on_time").alias("on_time"))
+               .select("supplier_id", F.struct(
+                   (-pct(F.col("on_time"), F.col("orders"))).alias("late"),
+                   (-F.col("orders")).alias("fewer"), "supplier_id").alias("record")))
+    return (delivered.select("sku", "supplier_id").where("sku IS NOT NULL")
+            .join(records, "supplier_id").groupBy("sku").agg(F.min("record").alias("best"))
+            .select("sku", F.col("best.supplier_id").alias("supplier_id"),
+                    F.abs("best.late").alias("on_time_pct")))
+
+
+def proposals(shortages: DataFrame, orders: DataFrame) -> DataFrame:
+    """What to buy for each product in ``shortages`` (sku, shortage) beyond its open orders."""
+    open_units = (orders.where("actual_delivery_date IS NULL").groupBy("sku")
+                  .agg(F.sum("quantity").alias("on_order")))
+    on_order = F.coalesce("on_order", F.lit(0).cast("long"))
+    return (shortages.join(open_units, "sku", "left").join(punctual_suppliers(orders), "sku", "left")
+            .select("sku", "shortage", on_order.alias("on_order"), F.greatest(
+                F.col("shortage") - on_order, F.lit(0).cast("long")).alias("order_quantity"),
+                "supplier_id", "on_time_pct"))
+
+
+@star_job
+def purchase_proposals(star: StarSchema) -> DataFrame:
+    """What to buy, and from whom, for products short of stock over all warehouses together."""
+    shortages = (counted_stock(star).groupBy("product_key")
+                 .agg(F.sum(F.col("reorder_level") - F.col("current_stock")).alias("shortage"))
+                 .where("shortage > 0").join(lookup(star.k_dim_product), "product_key")
+                 .select("sku", "shortage"))
+    return proposals(shortages, latest_orders(
+        star.feed("purchase_orders"), "sku", "supplier_id", "quantity", "promised_delivery_date",
+        "actual_delivery_date"))

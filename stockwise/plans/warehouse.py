@@ -12,11 +12,11 @@ from stockwise.plans.common import star_job
 from stockwise.plans.kpi_views import publish_kpi_views
 from stockwise.plans.star import LOOSE_TEXT, StarSchema
 from stockwise.session import output_dir, run_token
-from stockwise.sources.feeds import REJECT_FLAG, read_feed, read_table_csv
+from stockwise.sources.feeds import NUMBERS, REJECT_FLAG, read_feed, read_table_csv
 from stockwise.sources.schemas import DIMENSIONS, FACTS, FEEDS, STAR_SCHEMAS
 from stockwise.sources.store import TableStore
 from stockwise.sources.tables import (export_csv, make_current, publish_parquet,
-                                      read_csv_export, version_path)
+                                      read_csv_export, version_path, write_version)
 
 # (fact, key column, dimension, dimension key) for every reference a fact holds
 FACT_REFERENCES = (
@@ -223,16 +223,43 @@ def export_clean_facts(spark: SparkSession, feed_dir: str) -> DataFrame:
         for name, path in paths.items()])
 
 
+def column_report(name: str, table: DataFrame) -> DataFrame:
+    """The type of each column of a table, and how many of its rows lack a value there."""
+    counts = table.agg(F.count(F.lit(1)).alias("row_count"), *[
+        F.count_if(F.col(c).isNull()).alias(c) for c in table.columns])
+    columns = F.array(*[F.struct(F.lit(c).alias("column_name"), F.lit(kind).alias("column_type"),
+                                 F.col(c).alias("missing_values")) for c, kind in table.dtypes])
+    return counts.select(F.lit(name).alias("table_name"), "row_count", F.inline(columns)).select(
+        "table_name", "column_name", "column_type", "row_count", "missing_values")
+
+
 def reimported_facts(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Export the facts and lookups as CSV, read them as an analysis would, without a schema, and
     report each column's type and missing values."""
-    parts = []
-    for name, path in export_facts(StarSchema(spark, feed_dir), output_dir(spark)).items():
-        table = read_table_csv(spark, path)
-        counts = table.agg(F.count(F.lit(1)).alias("row_count"), *[
-            F.count_if(F.col(c).isNull()).alias(c) for c in table.columns])
-        columns = F.array(*[F.struct(F.lit(c).alias("column_name"), F.lit(kind).alias("column_type"),
-                                     F.col(c).alias("missing_values")) for c, kind in table.dtypes])
-        parts.append(counts.select(F.lit(name).alias("table_name"), "row_count", F.inline(columns)))
-    return reduce(DataFrame.unionByName, parts).select(
-        "table_name", "column_name", "column_type", "row_count", "missing_values")
+    paths = export_facts(StarSchema(spark, feed_dir), output_dir(spark))
+    return reduce(DataFrame.unionByName, [
+        column_report(name, read_table_csv(spark, path)) for name, path in paths.items()])
+
+
+def import_tables(spark: SparkSession, paths: dict[str, str], target: str) -> dict[str, DataFrame]:
+    """Store exported CSV folders as typed tables under ``target``, replacing earlier imports.
+
+    Only numbers get a type of their own; days stay text, and a column without values counts as
+    decimal numbers, as analysis tools have it. Returns the stored tables.
+    """
+    token, stored = run_token(), {}
+    for name, path in paths.items():
+        table = read_table_csv(spark, path, types=NUMBERS, without_values="double")
+        stored[name] = write_version(table, f"{target}/imports", name, token)
+        make_current(spark, version_path(f"{target}/imports", name, token))
+    return stored
+
+
+def import_clean_facts(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Import the exported facts and lookups into typed tables for analysis, and report each
+    column's type and missing values."""
+    target = output_dir(spark)
+    tables = import_tables(spark, export_facts(StarSchema(spark, feed_dir), target), target)
+    return reduce(DataFrame.unionByName, [
+        column_report(name, table) for name, table in tables.items()]).withColumnsRenamed(
+        {"row_count": "rows", "missing_values": "missing"})

@@ -138,14 +138,18 @@ INFERRED_TYPES = (
     ("timestamp_ntz", r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?$"),
 )
 
+NUMBERS = tuple(t for t in INFERRED_TYPES if t[0] in ("bigint", "double"))
+
 
 def read_table_csv(spark: SparkSession, path: str,
-                   missing_marks: tuple[str, ...] = MISSING_MARKS) -> DataFrame:
+                   missing_marks: tuple[str, ...] = MISSING_MARKS,
+                   types: tuple[tuple[str, str], ...] = INFERRED_TYPES,
+                   without_values: str = "string") -> DataFrame:
     """Read an exported table by its header, with types told from the values.
 
     Marks of missing values become NULL first, so ``5, NA`` is a column of whole numbers. A
-    column takes the first type that all its values fit, found for all columns in one pass over
-    the table; without a value it stays text.
+    column takes the first of ``types`` that all its values fit, found for all columns in one pass
+    over the table, else it stays text. ``without_values`` is the type of a column without any.
     """
     table = (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
              .csv(path))
@@ -154,9 +158,9 @@ def read_table_csv(spark: SparkSession, path: str,
     fits = table.agg(*[
         F.struct(F.count(text).alias("values"), *[
             F.count_if(text.rlike(shape) & text.try_cast(kind).isNotNull()).alias(kind)
-            for kind, shape in INFERRED_TYPES]).alias(f"c{i}")
+            for kind, shape in types]).alias(f"c{i}")
         for i, text in enumerate(texts)]).first()
-    kinds = [next((kind for kind, _ in INFERRED_TYPES if 0 < fit["values"] == fit[kind]), "string")
-             for fit in fits]
+    kinds = [next((kind for kind, _ in types if fit["values"] == fit[kind]), "string")
+             if fit["values"] else without_values for fit in fits]
     return table.select(*[text.cast(kind).alias(c) for text, kind, c in
                           zip(texts, kinds, table.columns, strict=True)])

@@ -68,6 +68,8 @@ def export_csv(df: DataFrame, path: str) -> None:
     (df.write
      .option("header", True)
      .option("quoteAll", False)
+     .option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False)
      .option("escape", '"')
      .option("nullValue", "")
      .option("emptyValue", '""')

@@ -3,9 +3,9 @@
 
 import pytest
 
-from stockwise.plans import (audits, audits_sql, dashboards, dashboards_sql, features,
-                             features_sql, orders, orders_sql, planning, planning_sql, study, study_sql, warehouse,
-                             warehouse_sql)
+from stockwise.plans import (audits, audits_sql, dashboards, dashboards_sql, deliveries,
+                             deliveries_sql, features, features_sql, orders, orders_sql, planning,
+                             planning_sql, study, study_sql, warehouse, warehouse_sql)
 from stockwise.plans import kpi_sql
 from stockwise.plans.star import StarSchema
 from stockwise.streaming import jobs as streams
@@ -70,6 +70,12 @@ CASES = [
     (audits.canonical_spellings, audits_sql.CANONICAL_SPELLINGS_SQL),
     (planning.planned_demand_accuracy, planning_sql.PLANNED_DEMAND_ACCURACY_SQL),
     (planning.stock_transfer_plan, planning_sql.STOCK_TRANSFER_PLAN_SQL),
+    (planning.purchase_proposals, planning_sql.PURCHASE_PROPOSALS_SQL),
+    (audits.similar_suppliers, audits_sql.SIMILAR_SUPPLIERS_SQL),
+    (deliveries.supplier_open_orders_daily, deliveries_sql.SUPPLIER_OPEN_ORDERS_DAILY_SQL),
+    (deliveries.supplier_delivery_curve, deliveries_sql.SUPPLIER_DELIVERY_CURVE_SQL),
+    (deliveries.production_after_delivery, deliveries_sql.PRODUCTION_AFTER_DELIVERY_SQL),
+    (deliveries.order_shipment_reconciliation, deliveries_sql.ORDER_SHIPMENT_RECONCILIATION_SQL),
     (orders.purchase_order_current, orders_sql.PURCHASE_ORDER_CURRENT_SQL),
     (orders.purchase_order_quarantine, orders_sql.PURCHASE_ORDER_QUARANTINE_SQL),
 ]

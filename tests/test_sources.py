@@ -88,9 +88,9 @@ def test_csv_feed_strict_and_tolerant(spark):
 
 def test_csv_export_round_trips(spark):
     root = tempfile.mkdtemp(prefix="stockwise-export-")
-    # made-up names with commas, quotes, a line break, an empty string and NULLs
+    # made-up names with commas, quotes, a line break, outer blanks, an empty string and NULLs
     rows = [(1, "S1", 'A "quoted", name', "Town,\nRegion", 4.5),
-            (2, "S2", "", None, None)]
+            (2, "S2", "", None, None), (3, "S3 ", " Outer blanks\t", " ", 1.0)]
     df = spark.createDataFrame(rows, STAR_SCHEMAS["dim_supplier"])
     export_csv(df, f"{root}/dim_supplier")
     back = read_csv_export(spark, f"{root}/dim_supplier", STAR_SCHEMAS["dim_supplier"])
@@ -162,3 +162,17 @@ def test_reimported_facts_keep_types_and_missing_values(spark, small_dir):
             assert row.row_count == table.count()
             assert row.missing_values == table.where(table[column].isNull()).count()
     assert not found
+
+
+def test_imports_tell_numbers_from_text_and_replace_earlier_ones(spark):
+    root = tempfile.mkdtemp(prefix="stockwise-import-")
+    # made-up values: whole numbers with a mark, decimals, a flag, a day, nothing, padded text
+    with open(f"{root}/t.csv", "w") as fh:
+        fh.write("n,x,flag,day,none,padded\n5,1.5,true,2024-01-02,NA, 7\nNA,2,false,,,8\n")
+    for _ in range(2):
+        table = warehouse.import_tables(spark, {"t": f"{root}/t.csv"}, root)["t"]
+    found = {r.column_name: (r.column_type, r.row_count, r.missing_values)
+             for r in warehouse.column_report("t", table).collect()}
+    assert found == {"n": ("bigint", 2, 1), "x": ("double", 2, 0), "flag": ("string", 2, 0),
+                     "day": ("string", 2, 1), "none": ("double", 2, 2), "padded": ("string", 2, 0)}
+    assert {r.padded for r in read_published(spark, f"{root}/imports", "t").collect()} == {" 7", "8"}

@@ -5,6 +5,7 @@ import math
 import os
 import random
 import re
+import string
 import zlib
 from collections import Counter
 
@@ -188,6 +189,29 @@ def test_secrets_equal_plain_patterns(docs):
     assert hidden[404] == 'x [secret]" y' and hidden[403] == "É😀 " * 3000 and hidden[400] is None
 
 
+def test_long_random_keys_stand_out_among_many_paths(spark):
+    """Ordinary paths, however many, neither hide long keys nor count as keys themselves."""
+    draw = random.Random(1)
+    words = ("products category item view detail about archive images news articles user profile "
+             "settings download release notes index page main static assets").split()
+    letters = string.ascii_letters + string.digits
+    # Made-up keys and paths.
+    keys = {"".join(draw.choice(letters) for _ in range(n)) for n in [64] * 20 + [80, 128] * 10}
+    for paths in (0, 2_000, 40_000):
+        rows = [(k,) for k in keys] + [
+            ("/".join(draw.choice(words) for _ in range(draw.randint(3, 9)))
+             + f"-{draw.randint(1, 9999)}",) for _ in range(paths)]
+        found = {r.text for r in secret_scan.find_secrets(
+            spark.createDataFrame(rows, "text string").repartition(4))
+            .where("exists(secrets, s -> s.kind = 'random')").collect()}
+        assert len(found & keys) >= 36 and len(found - keys) <= 4
+
+
+def test_secrets_of_an_empty_table(spark):
+    assert secret_scan.secret_digests(spark.createDataFrame(
+        [], "doc_id long, text string")).count() == 0
+
+
 def test_licences(docs):
     rows = {r.doc_id: r for r in license_scan.license_digests(docs).collect()}
     r = rows[406]

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from stockwise.llm.common import stored
 
 RUN_BITS = 12
+LARGE_GROUPS = 1000  # a group is large if it holds a thousandth of all rows; no more can be
 FILTER = "slice int, runs binary, remainders binary, counts binary"
 
 
@@ -121,8 +122,13 @@ def copy_groups(docs: DataFrame) -> DataFrame:
                           "group_size"))
     stays = (keys.join(repeated, "fingerprint", "left_semi").groupBy("text_sha256")
              .agg(F.max(F.struct("doc_id", "place")).alias("stays")))
-    groups = same_bytes.join(stays, "text_sha256")
-    return keys.join(groups, "text_sha256", "left").select(
+    groups = stored(same_bytes.join(stays, "text_sha256"), "copy-groups")
+    # Rows of a large group stay where they are: such groups, few by definition, come to them.
+    large = groups.where(F.col("group_size") * LARGE_GROUPS >= keys.count())
+    in_large = keys.join(F.broadcast(large), "text_sha256")
+    others = (keys.join(F.broadcast(large.select("text_sha256")), "text_sha256", "left_anti")
+              .join(groups, "text_sha256", "left"))
+    return in_large.unionByName(others).select(
         "doc_id",
         F.when(F.col("stays").isNull(), F.col("doc_id")).otherwise(F.col("stays.doc_id"))
         .alias("keep_id"),

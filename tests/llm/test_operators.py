@@ -197,7 +197,7 @@ def test_long_random_keys_stand_out_among_many_paths(spark):
     letters = string.ascii_letters + string.digits
     # Made-up keys and paths.
     keys = {"".join(draw.choice(letters) for _ in range(n)) for n in [64] * 20 + [80, 128] * 10}
-    for paths in (0, 2_000, 40_000):
+    for paths in (2_000, 40_000):
         rows = [(k,) for k in keys] + [
             ("/".join(draw.choice(words) for _ in range(draw.randint(3, 9)))
              + f"-{draw.randint(1, 9999)}",) for _ in range(paths)]

@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from stockwise.operators import models as ml
@@ -188,3 +189,15 @@ def test_risk_distribution_counts_every_scored_row(star):
             for source in ("supplier_delay", "stockout")}
     assert rows == {"supplier_delay": predictive.delay_classifier(star).test().count(),
                     "stockout": predictive.stockout_classifier(star).rows.count()}
+
+
+@pytest.mark.parametrize("fit", [
+    lambda train: ml.fit_forest_classifier(train, ["a"], "y", 3, 2),
+    lambda train: ml.fit_logistic(train, ["a"], "y")], ids=["forest", "logistic"])
+def test_classifiers_score_in_a_session_that_observed_rows(spark, fit):
+    seen = Observation()
+    spark.range(5).observe(seen, F.count(F.lit(1)).alias("rows")).count()
+    assert seen.get == {"rows": 5}
+    train = spark.createDataFrame([(i % 10, int(i % 10 > 4)) for i in range(100)], "a int, y int")
+    scored = ml.positive_probability(fit(train).transform(train))
+    assert scored.where("predicted = y").count() == 100

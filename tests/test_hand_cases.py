@@ -11,6 +11,7 @@ from decimal import Decimal
 
 import pytest
 
+from stockwise.operators import facts, keys
 from stockwise.plans import kpi, warehouse
 from stockwise.plans.star import StarSchema
 from stockwise.sources.schemas import FEED_SCHEMAS
@@ -153,3 +154,22 @@ def test_keys_repeat_across_refreshes(spark, small_dir):
         a = first.table(name).exceptAll(second.table(name).repartition(3)).count()
         b = second.table(name).exceptAll(first.table(name)).count()
         assert (a, b) == (0, 0), name
+
+
+def test_links_by_order_date_are_numbered_without_storing_them(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(facts, "DAY_BLOCK", 7)
+    monkeypatch.setattr(facts, "TASK_LINKS", 500)
+    monkeypatch.setattr(keys, "checkpoint_dir", lambda _: str(tmp_path))
+    orders = [(f"PO-{i}", f"0{1 + i % 2}-01-2023", "P1", "S1", 1, "05-01-2023", "06-01-2023", T0)
+              for i in range(100)]
+    ships = [(f"SHP-{i}", f"PO-{i}", "Road", Decimal("9.00"), 1, T0) for i in range(100)]
+    for name, rows in (FEEDS | {"purchase_orders": orders, "logistics": ships}).items():
+        spark.createDataFrame(rows, FEED_SCHEMAS[name]).coalesce(1).write.parquet(
+            f"{tmp_path}/{name}.parquet")
+    star = StarSchema(spark, str(tmp_path))
+    found = star.fact_logistics_by_order_date.collect()
+    assert star.keyed("fact_logistics_by_order_date").rows == 100 * 50
+    assert sorted(r.logistics_fact_key for r in found) == list(range(1, 100 * 50 + 1))
+    assert len({(r.shipment_id, r.purchase_fact_key) for r in found}) == len(found)
+    stored = [spark.read.parquet(str(p)).count() for p in (tmp_path / "stockwise-keyed").iterdir()]
+    assert max(stored) < len(found) / 10

@@ -131,3 +131,12 @@ def test_records_written_alike_are_similar(spark):
         ("S1", "acme steel", "S3", "Acme Steels"): 0.889,
         ("S1", "Acme Steel", "S3", "Acme Steels"): 0.889,
         ("S2", "Acme  Steel ", "S3", "Acme Steels"): 0.889}
+
+
+def test_names_that_meet_are_not_compared_as_texts_inside_the_join(spark):
+    names = spark.createDataFrame([("alpha metals",), ("alpha metal",)], "name string")
+    found = similar_names(names, Decimal("0.7"))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    meeting = [line for line in plan.splitlines() if "Join Inner" in line and "least(" in line]
+    assert len(meeting) == 1 and "array_intersect" not in meeting[0]
+    assert found.count() == 1

@@ -112,15 +112,22 @@ SENTENCES = (
 
 GRANT = (r"(?:licen[cs]ed|released|distributed|published|available|provided|covered) (?:under|by) "
          r"(?:the )?(?:terms (?:and conditions )?of )?(?:the )?")
+SPDX = r"spdx-licen[cs]e-identifier:"
 
 
-def rules() -> list[tuple[str, str, str, int]]:
-    """Label, keyword, pattern and priority (higher wins): machine-readable tags, grants
-    that name a licence, wording of licence texts, and names alone."""
-    found = [(label, "spdx", rf"spdx-licen[cs]e-identifier: {label.replace('.', '[.]')}\b\S*", 4)
-             for label in dict.fromkeys(label for label, _, _ in LICENSES)]
-    found += [(label, word, GRANT + name, 3) for label, word, name in LICENSES]
-    found += [(label, word, sentence, 2) for label, word, sentence in SENTENCES]
-    found += [(label, word, name, 1) for label, word, name in LICENSES]
-    return [(label, word, pattern.replace(" ", r"\s+").replace(r"\s+?", r"\s*"), priority)
-            for label, word, pattern, priority in found]
+def rules() -> list[tuple[str, str, list[tuple[str, str, int]]]]:
+    """Groups of rules: a keyword and a pattern that occur wherever a rule of the group does, and
+    the rules with label, pattern and priority (higher wins). There are machine-readable tags,
+    grants that name a licence, wording of licence texts, and names alone."""
+    found = [("spdx", SPDX, [(label, rf"{SPDX} {label.replace('.', '[.]')}\b\S*", 4)
+                             for label in dict.fromkeys(label for label, _, _ in LICENSES)])]
+    found += [(word, name, [(label, GRANT + name, 3), (label, name, 1)])
+              for label, word, name in LICENSES]
+    found += [(word, sentence, [(label, sentence, 2)]) for label, word, sentence in SENTENCES]
+
+    def spaced(pattern: str) -> str:
+        return pattern.replace(" ", r"\s+").replace(r"\s+?", r"\s*")
+
+    return [(word, spaced(sign), [(label, spaced(pattern), priority)
+                                  for label, pattern, priority in group])
+            for word, sign, group in found]

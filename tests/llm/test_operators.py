@@ -17,8 +17,8 @@ import tokenizers
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from stockwise.llm import (backoff, bpe, copies, language, license_scan, near_copies, nearest,
-                           packing, secret_scan, sharding, tokens)
+from stockwise.llm import (backoff, bpe, copies, language, license_rules, license_scan,
+                           near_copies, nearest, packing, secret_scan, sharding, tokens)
 
 WORDS = {"en": "the house and garden with many old trees near water".split(),
          "fr": "la maison dans le jardin avec beaucoup des vieux arbres".split()}
@@ -228,6 +228,27 @@ def test_licences_in_wrapped_text_and_by_short_names(spark):
     assert "lgpl-2.1" in found[0] and all(found.values())
 
 
+def test_licences_by_tag_grant_and_name(spark):
+    texts = ["SPDX-License-Identifier: Vim", "Released under the terms of the ISC  licence.",
+             "The zlib license", "Submit it by Friday"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: [(d.label, d.priority) for d in r.licenses]
+             for r in license_scan.find_licenses(docs).collect()}
+    assert found == {0: [("vim", 4)], 1: [("isc", 3)], 2: [("zlib", 1)], 3: []}
+
+
+def test_rules_find_nothing_without_the_sign_of_their_group():
+    for _, sign, group in license_rules.rules():
+        assert all(sign in pattern for _, pattern, _ in group)
+
+
+def test_words_are_split_at_all_other_ascii_characters(spark):
+    text = "".join(f"a{chr(i)}" for i in range(1, 256)) + "\U0001f600\u2028 x"
+    counted = spark.createDataFrame([(text,)], "text string").select(
+        license_scan.word_count(F.col("text"))).first()[0]
+    assert counted == len(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.lower()))
+
+
 class PlainBackoff:
     """The backoff model with dictionaries of all words and pairs."""
 

@@ -271,7 +271,7 @@ class PlainBackoff:
     def after(self, first):
         """Probabilities of words seen after ``first``, and the backoff weight."""
         seen = {b: self.kept(n, 1) / self.words[first]
-                for (a, b), n in self.pairs.items() if a == first and n > 1}
+                for (a, b), n in self.pairs.items() if a == first}
         if seen and 1 - sum(seen.values()) < 1e-12:
             seen = {b: p * (1 - 0.5 / self.words[first]) for b, p in seen.items()}
         return seen, (1 - sum(seen.values())) / (1 - sum(map(self.single, seen)))
@@ -319,7 +319,6 @@ def test_pairs_of_common_words_spread_over_parts(monkeypatch):
                          columns=["chunk", "part", "first", "second", "counts"])
     answers = pd.concat([backoff.add_up(x, model) for _, x in asked.groupby("part")])
     rare = np.sum(answers["rare"].tolist(), axis=0)
-    rare[0] += sum(c.once for _, c in chunks)
     times = Counter(plain.pairs.values())
     assert rare.tolist() == [times[r] for r in range(1, backoff.RARE + 2)]
     total = 0.0

@@ -201,3 +201,10 @@ def test_classifiers_score_in_a_session_that_observed_rows(spark, fit):
     train = spark.createDataFrame([(i % 10, int(i % 10 > 4)) for i in range(100)], "a int, y int")
     scored = ml.positive_probability(fit(train).transform(train))
     assert scored.where("predicted = y").count() == 100
+
+
+def test_splits_are_stored_once(spark, star):
+    clf = predictive.delay_classifier(star)
+    plan = clf.train().select(*clf.features)._jdf.queryExecution().executedPlan().toString()
+    # Read from the ranked rows' Parquet files, and only the columns in use.
+    assert "parquet" in plan.lower() and "supplier_name" not in plan

@@ -208,3 +208,28 @@ def test_splits_are_stored_once(spark, star):
     plan = clf.train().select(*clf.features)._jdf.queryExecution().executedPlan().toString()
     # Read from the ranked rows' Parquet files, and only the columns in use.
     assert "parquet" in plan.lower() and "supplier_name" not in plan
+
+
+@pytest.mark.parametrize("fit, result", [(ml.fit_forest_classifier, "probability"),
+                                         (ml.fit_forest_regressor, "prediction")])
+def test_forest_learns_the_same_from_merged_rows(spark, monkeypatch, fit, result):
+    rows = spark.range(12_000).select(
+        (F.col("id") % 7).alias("a"), (F.xxhash64("id") % 50 / 10).alias("b"), "id").select(
+        "*", ((F.pmod(F.xxhash64("id", "a"), F.lit(10)) < F.col("a")) | (F.col("b") > 3))
+        .cast("int").alias("y")).localCheckpoint()
+    fitted_rows, spread = [], ml.spread
+    monkeypatch.setattr(ml, "spread", lambda df: fitted_rows.append(df.count()) or spread(df))
+    found = []
+    for merged_from in (1_000_000, 1_000):
+        scored = fit(rows, ["a", "b"], "y", 30, 4, merged_from=merged_from).transform(rows)
+        value = ml.vector_to_array(result)[1] if result == "probability" else F.col(result)
+        found.append(np.array([r[0] for r in scored.orderBy("id").select(value).collect()]))
+    assert fitted_rows[0] == 12_000 and fitted_rows[1] <= 7 * 32 * 2 * ml.BLOCKS
+    assert np.abs(found[0] - found[1]).mean() < 0.03
+
+
+def test_rare_values_keep_a_bin_of_their_own(spark):
+    rows = spark.range(5_000).select(F.when(F.col("id") < 3, F.col("id")).otherwise(9).alias("a"),
+                                     F.lit(4).alias("same"), (F.col("id") * 1.5).alias("b"))
+    one, same, many = ml.feature_bins(rows, ["a", "same", "b"], 32).getSplitsArray()
+    assert one[1:-1] == [1, 2, 9] and same[1:-1] == [4] and len(many) == 33
